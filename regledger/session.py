@@ -34,3 +34,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return d
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's published tables, below the checkpoint folder.
+
+    When the session names no checkpoint folder and runs in local mode, a
+    local temporary folder is created and set as the checkpoint folder;
+    on a cluster the shared folder must be configured.
+    """
+    import tempfile
+    import uuid
+
+    try:
+        base = checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        base = tempfile.mkdtemp(prefix="regledger-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
