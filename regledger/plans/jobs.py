@@ -178,8 +178,8 @@ def staging_replace(spark: SparkSession, folder: str, table_path: str | None = N
 
     (rows,) = _tables(spark, folder, "snapshot_csv")
     staging = StagingTable(spark, table_path or work_dir(spark, "staging"))
-    dates = [r[0] for r in rows.select("report_dt").distinct().orderBy("report_dt").collect()]
-    for d in dates:
+    days = [r[0] for r in rows.select("report_dt").distinct().orderBy("report_dt").collect()]
+    for d in days:
         staging.replace_if_valid(snapshot.typed_snapshot(rows.where(F.col("report_dt") == F.lit(d))))
     return staging.read()
 

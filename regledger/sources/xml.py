@@ -88,7 +88,3 @@ def xml_record_scan(
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
-
-def union_files(records: DataFrame) -> DataFrame:
-    """The records of all files of a dump, duplicates and file copies kept."""
-    return records.select("file_nm", "doc_id")
