@@ -60,7 +60,8 @@ def rows_for_keys(snapshot: DataFrame, keys: DataFrame, key: str = KEY) -> DataF
 
 def versions_for_keys(history: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
     """Open, active history rows whose key is listed, each once."""
-    return open_versions(history, active_only=True).join(keys.select(F.col("pk").alias(key)), key, "left_semi")
+    listed = keys.select(F.col("pk").alias(key))
+    return open_versions(history, active_only=True).join(listed, key, "left_semi").select(*history.columns)
 
 
 def row_struct(cols: list[str] = SNAPSHOT_COLUMNS) -> F.Column:
