@@ -295,26 +295,39 @@ UNION ALL SELECT {_NEW_ROW}, msp_adding_dt AS effective_from_dt, {_NEW_TAIL}
 FROM s JOIN k ON s.ogrn_num = k.pk"""
 
 # the merge as the sequence of its steps, each seeing the previous one
-_MERGE_STEPS = f"""{snapshot_of(D)}, {_H},
+def merge_steps(day: str, snapshot_ctes: str, history_table: str = "history_import") -> str:
+    """CTEs of one load: ``s`` is the snapshot, ``h`` the history before it;
+    ``h4`` is the history after steps 1 to 4 and ``ins5`` the new keys' rows."""
+    end = f"DATE '{day}' - INTERVAL 1 DAY"
+    return f"""{snapshot_ctes}, h AS (SELECT * FROM {history_table}),
 removed AS (SELECT ogrn_num FROM h WHERE effective_to_dt = {OPEN} AND is_active_flg = 1 AND ogrn_num IS NOT NULL
             AND ogrn_num NOT IN (SELECT ogrn_num FROM s WHERE ogrn_num IS NOT NULL)),
 h1 AS (SELECT id, {NINE}, effective_from_dt,
   CAST(CASE WHEN effective_to_dt = {OPEN} AND is_active_flg = 1 AND ogrn_num IN (SELECT ogrn_num FROM removed)
-       THEN {_END} ELSE effective_to_dt END AS DATE) AS effective_to_dt, {_REST} FROM h),
+       THEN {end} ELSE effective_to_dt END AS DATE) AS effective_to_dt, {_REST} FROM h),
 chg AS (SELECT ogrn_num AS pk FROM (SELECT DISTINCT {NINE} FROM
     (SELECT {NINE} FROM h1 WHERE effective_to_dt = {OPEN} UNION ALL SELECT {NINE} FROM s))
   WHERE ogrn_num IS NOT NULL GROUP BY ogrn_num HAVING count(*) > 1),
 h3 AS (SELECT id, {NINE}, effective_from_dt,
   CAST(CASE WHEN effective_to_dt = {OPEN} AND is_active_flg = 1 AND ogrn_num IN (SELECT pk FROM chg)
-       THEN {_END} ELSE effective_to_dt END AS DATE) AS effective_to_dt,
+       THEN {end} ELSE effective_to_dt END AS DATE) AS effective_to_dt,
   CAST(CASE WHEN effective_to_dt = {OPEN} AND is_active_flg = 1 AND ogrn_num IN (SELECT pk FROM chg)
        THEN 0 ELSE is_active_flg END AS SMALLINT) AS is_active_flg, processed_dttm FROM h1),
-ins4 AS (SELECT {_NEW_ROW}, DATE '{D}' AS effective_from_dt, {_NEW_TAIL} FROM s WHERE ogrn_num IN (SELECT pk FROM chg)),
+ins4 AS (SELECT {_NEW_ROW}, DATE '{day}' AS effective_from_dt, {_NEW_TAIL} FROM s WHERE ogrn_num IN (SELECT pk FROM chg)),
 h4 AS (SELECT * FROM h3 UNION ALL SELECT * FROM ins4),
 newk AS (SELECT ogrn_num AS pk FROM s
       WHERE ogrn_num IS NOT NULL AND ogrn_num NOT IN (SELECT ogrn_num FROM h4 WHERE ogrn_num IS NOT NULL)),
 ins5 AS (SELECT {_NEW_ROW}, msp_adding_dt AS effective_from_dt, {_NEW_TAIL} FROM s JOIN newk ON s.ogrn_num = newk.pk)"""
 
+
+def csv_snapshot_of(day: str) -> str:
+    """CTEs typed and s: the typed CSV delivery of one report date."""
+    return f"""{typed(f"snapshot_csv WHERE report_dt = DATE '{day}'", "report_dt")},
+s AS (SELECT {NINE} FROM typed)"""
+
+
+_MERGE_STEPS = merge_steps(D, snapshot_of(D))
+
 APPLY_SNAPSHOT_SQL = f"WITH {_MERGE_STEPS}\nSELECT * FROM h4 UNION ALL SELECT * FROM ins5"
 
 ASSIGN_IDS_SQL = f"WITH {_MERGE_STEPS}\nSELECT * FROM ins4 UNION ALL SELECT * FROM ins5"
