@@ -20,9 +20,11 @@ closed; snapshot rows without a key are dropped.
 
 Execution: one aggregate per key (ns, nh and the smallest and largest row)
 combines map-side, so a key that holds a large share of all rows costs one
-partial row per input partition.  The open versions and the snapshot then
-join those per-key figures; closed versions pass through without a
-shuffle.  Adaptive execution splits a skewed join partition.
+partial row per input partition.  The open versions and the snapshot rows
+then meet those per-key figures in a single join; closed versions pass
+through without a shuffle.  Spark broadcasts the per-key figures only while
+they stay under the broadcast threshold and otherwise shuffles both sides,
+where adaptive execution splits a partition skewed by a hot key.
 """
 
 from __future__ import annotations
@@ -139,37 +141,57 @@ def merge_tagged(
     snapshot = snapshot.select(*SNAPSHOT_COLUMNS)
     stats = key_stats(history, snapshot, key, held)
 
+    # closed versions never change: they skip the join
     closed = history.where(~is_open()).select(*HISTORY_COLUMNS, F.lit(KEPT).alias(TAG))
 
-    open_rows = history.where(is_open()).join(stats, key, "left")
+    # open versions and snapshot rows meet the per-key figures in one join
+    from_snapshot = F.col("_s")
+    rows = history.where(is_open()).withColumn("_s", F.lit(False)).unionByName(
+        snapshot.select(
+            F.lit(None).cast("bigint").alias("id"),
+            *SNAPSHOT_COLUMNS,
+            F.lit(None).cast("date").alias("effective_from_dt"),
+            F.lit(None).cast("date").alias("effective_to_dt"),
+            F.lit(None).cast("smallint").alias("is_active_flg"),
+            F.lit(None).cast("timestamp_ntz").alias("processed_dttm"),
+            F.lit(True).alias("_s"),
+        )
+    )
+    j = rows.join(stats, key, "left")
+    differs = F.coalesce(F.col("differs"), F.lit(False))
     active = F.col("is_active_flg") == 1
     missing = F.col(key).isNull() | F.coalesce((F.col("ns") == 0) & ~F.col("held"), F.lit(True))
     close_removed = F.col(key).isNotNull() & missing & active
-    close_changed = ~missing & F.coalesce(F.col("differs"), F.lit(False)) & active
-    open_out = open_rows.select(
+    close_changed = ~missing & differs & active
+    returning = F.lit(reopen_returning) & ~differs & (F.col("nh") > 0) & (F.col("no") == 0)
+    tag = (
+        F.when(~from_snapshot & missing, F.lit(REMOVED))
+        .when(~from_snapshot & close_changed, F.lit(SUPERSEDED))
+        .when(~from_snapshot, F.lit(OPEN_KEPT))
+        .when(F.col(key).isNull(), F.lit(None))
+        .when(differs, F.lit(CHANGED))
+        .when(F.col("nh") == 0, F.lit(ADDED))
+        .when(returning, F.lit(RETURNED))
+    )
+    j = j.withColumn(TAG, tag).where(F.col(TAG).isNotNull())
+    # a new key's row is added once per snapshot row of the key (ns copies)
+    j = j.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.when(F.col(TAG) == ADDED, F.col("ns").cast("int")).otherwise(F.lit(1)))))
+    new_from = F.when(F.col(TAG) == ADDED, F.col("msp_adding_dt")).otherwise(d)
+    out = j.select(
         *_history_out(
             {
-                "effective_to_dt": F.when(close_removed | close_changed, end).otherwise(F.col("effective_to_dt")),
-                "is_active_flg": F.when(close_changed, F.lit(0).cast("smallint")).otherwise(F.col("is_active_flg")),
+                "effective_from_dt": F.when(from_snapshot, new_from).otherwise(F.col("effective_from_dt")),
+                "effective_to_dt": F.when(from_snapshot, F.lit(OPEN_DATE))
+                .when(close_removed | close_changed, end)
+                .otherwise(F.col("effective_to_dt")),
+                "is_active_flg": F.when(from_snapshot, F.lit(1).cast("smallint"))
+                .when(close_changed, F.lit(0).cast("smallint"))
+                .otherwise(F.col("is_active_flg")),
             }
         ),
-        F.when(missing, F.lit(REMOVED)).when(close_changed, F.lit(SUPERSEDED)).otherwise(F.lit(OPEN_KEPT)).alias(TAG),
+        TAG,
     )
-
-    s = snapshot.join(stats, key, "inner")
-    changed = s.where("differs").select(*_history_out(_new_version(d)), F.lit(CHANGED).alias(TAG))
-    new = (
-        s.where(~F.col("differs") & (F.col("nh") == 0))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("ns"))))
-        .select(*_history_out(_new_version(F.col("msp_adding_dt"))), F.lit(ADDED).alias(TAG))
-    )
-    out = closed.unionByName(open_out).unionByName(changed).unionByName(new)
-    if reopen_returning:
-        back = s.where(~F.col("differs") & (F.col("nh") > 0) & (F.col("no") == 0)).select(
-            *_history_out(_new_version(d)), F.lit(RETURNED).alias(TAG)
-        )
-        out = out.unionByName(back)
-    return out
+    return closed.unionByName(out)
 
 
 def assign_ids(tagged: DataFrame, max_id: int | Column) -> DataFrame:

@@ -36,10 +36,17 @@ def type_errors(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def typed_or_fail(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed snapshot; the job fails on the first value that cannot be typed."""
+    """Typed snapshot; the job fails on the first value that cannot be typed.
+
+    The check is part of every output column, so it runs whichever columns
+    a later step keeps, and the typing is computed once per row.
+    """
     typed = enforce_types(raw, keep)
-    checked = typed.where(F.assert_true(F.size("bad_cols") == 0, F.lit("snapshot value cannot be typed")).isNull())
-    return checked.select(*(keep or []), *SNAPSHOT_COLUMNS)
+    bad = F.size("bad_cols") > 0
+    fail = F.raise_error(F.concat(F.lit("snapshot value cannot be typed: "), F.array_join("bad_cols", ",")))
+    return typed.select(
+        *(keep or []), *[F.when(bad, fail).otherwise(F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS]
+    )
 
 
 def typed_snapshot(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

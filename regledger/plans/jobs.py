@@ -38,8 +38,14 @@ def typed_dump(spark: SparkSession, folder: str, report_dt: _dt.date = FIRST_XML
 
 
 def _h_and_s(spark: SparkSession, folder: str, report_dt: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """The imported history and the dump of ``report_dt``, typed once into
+    the staging table so that later steps read Parquet, not XML records."""
+    from regledger.sources.staging import StagingTable
+
     (h,) = _tables(spark, folder, "history_import")
-    return h, typed_dump(spark, folder, report_dt)
+    staging = StagingTable(spark, work_dir(spark, "staging"))
+    staging.replace(typed_dump(spark, folder, report_dt))
+    return h, staging.read()
 
 
 # --- records -----------------------------------------------------------
