@@ -51,7 +51,7 @@ def unfinished_files(spark: SparkSession, path: str, encoding: str = "UTF-8", ro
     by split offset and position, and its bytes are compared with the
     closing tag encoded in the file's declared encoding.
     """
-    closing = F.encode(F.lit(f"</{root_tag}>"), encoding)
+    closing = F.lit(bytearray(f"</{root_tag}>".encode(encoding)))
     lines = (
         spark.read.text(path)
         .select(
