@@ -70,18 +70,23 @@ def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: Dat
     Only keys present in the snapshot can differ; a key missing from it is
     removed, whatever its open rows hold, unless it is held.
     """
-    h = history.where(F.col(key).isNotNull()).select(
+    s = snapshot.where(F.col(key).isNotNull()).select(
+        key, F.lit(1).alias("s"), F.lit(0).alias("h"), F.lit(0).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
+    )
+    keyed = history.where(F.col(key).isNotNull())
+    # closed versions only count: their scan reads the key and end date alone
+    closed = keyed.where(~is_open()).select(
         key,
         F.lit(0).alias("s"),
         F.lit(1).alias("h"),
-        is_open().cast("int").alias("o"),
+        F.lit(0).alias("o"),
         F.lit(0).alias("k"),
-        F.when(is_open(), row_struct()).alias("r"),
+        F.lit(None).cast(s.schema["r"].dataType).alias("r"),
     )
-    s = snapshot.where(F.col(key).isNotNull()).select(
-        key, F.lit(1).alias("s"), F.lit(0).alias("h"), F.lit(0).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
+    open_rows = keyed.where(is_open()).select(
+        key, F.lit(0).alias("s"), F.lit(1).alias("h"), F.lit(1).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
     )
-    rows = h.unionByName(s)
+    rows = closed.unionByName(open_rows).unionByName(s)
     if held is not None:
         rows = rows.unionByName(
             held.where(F.col(key).isNotNull()).select(

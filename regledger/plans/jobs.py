@@ -122,10 +122,14 @@ def duplicate_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Removed, added and changed keys between consecutive dumps."""
+    """Removed, added and changed keys between consecutive dumps.
+
+    The dumps are typed once into a table partitioned by report date, so the
+    comparison reads Parquet instead of re-typing records for every step.
+    """
     (recs,) = _tables(spark, folder, "register_records")
-    typed = snapshot.typed_or_fail(records.flatten_records(recs, keep=["report_dt"]), keep=["report_dt"])
-    return diff.snapshot_diff(typed).withColumnRenamed(KEY, "ogrn_num")
+    staged = build.stage_snapshots(spark, work_dir(spark, "dumps"), records=recs)
+    return diff.snapshot_diff(staged.select("report_dt", *SNAPSHOT_COLUMNS)).withColumnRenamed(KEY, "ogrn_num")
 
 
 # --- dump files --------------------------------------------------------

@@ -2,15 +2,22 @@
 
 Layout under a base folder (any Hadoop file system path)::
 
-    versions/v00001-<run>/part-*.parquet   the whole history after load 1
-    manifest/v00001-<run>/part-*.json      one row describing version 1
-
-A version is written to a folder of its own, never over the version being
-read, and becomes visible only when its manifest row is committed after the
-data.  Readers and restarts take the highest version with a manifest; a
-crashed or stopped write leaves an unlisted folder behind and the previous
-version stays current.  Reading the published version back also cuts the
-plan's lineage from load to load.  The store assumes one writer at a time.
+    versions/v00001-<run>/part=closed/*.parquet   versions closed by load 1
+    versions/v00001-<run>/part=open/*.parquet     versions open after load 1
+    manifest/v00001-<run>/part-*.json             one row describing version 1
+
+A version is the list of closed-row segments of all earlier versions plus
+the two folders its own load wrote.  Closed versions never change, so a
+load writes only the rows it touched and the open register; earlier
+segments are shared, never rewritten, and a history of many loads costs
+each load only its new rows.  Every version stays readable as a whole.
+
+A version's folder is new, never the one being read, and the version
+becomes visible only when its manifest row is committed after the data.
+Readers and restarts take the highest version with a manifest; a crashed or
+stopped write leaves an unlisted folder behind and the previous version
+stays current.  Reading the published version back also cuts the plan's
+lineage from load to load.  The store assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,13 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regledger.operators.diff import is_open
-from regledger.operators.history import TAG, report_counts
+from regledger.operators.history import KEPT, TAG, report_counts
 from regledger.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version_no", T.IntegerType()),
         T.StructField("path", T.StringType()),
+        T.StructField("segments", T.ArrayType(T.StringType())),
+        T.StructField("n_closed", T.LongType()),
         T.StructField("report_dt", T.DateType()),
         T.StructField("source", T.StringType()),
         T.StructField("n_rows", T.LongType()),
@@ -67,9 +76,9 @@ class HistoryStore:
     def read(self, entry: dict | None = None) -> DataFrame:
         """The history of a version (the latest by default); empty if none."""
         entry = entry if entry is not None else self.latest()
-        if entry is None:
+        if entry is None or not entry["segments"]:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(entry["path"])
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*entry["segments"])
 
     def publish(
         self,
@@ -86,23 +95,36 @@ class HistoryStore:
         version_no = (previous["version_no"] if previous else 0) + 1
         path = f"{self.base}/versions/v{version_no:05d}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"publish_{uuid.uuid4().hex}")
-        observed = tagged.observe(
+        # rows that were closed before this load live in earlier segments
+        touched = tagged.where(F.col(TAG) != KEPT)
+        observed = touched.observe(
             obs,
-            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(~is_open()).alias("n_new_closed"),
             F.count_if(is_open()).alias("n_open"),
             F.max("id").alias("max_id"),
             *report_counts(),
         )
-        observed.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(path)
+        part = F.when(is_open(), F.lit("open")).otherwise(F.lit("closed")).alias("part")
+        observed.select(*HISTORY_COLUMNS, part).write.mode("errorifexists").partitionBy("part").parquet(path)
         m = obs.get
         prev_max = previous["max_id"] if previous else 0
+        n_new_closed = int(m.get("n_new_closed") or 0)
+        n_open = int(m.get("n_open") or 0)
+        n_closed = (previous["n_closed"] if previous else 0) + n_new_closed
+        segments = [p for p in (previous["segments"] if previous else []) if not p.endswith("/part=open")]
+        if n_new_closed:
+            segments.append(f"{path}/part=closed")
+        if n_open:
+            segments.append(f"{path}/part=open")
         entry = {
             "version_no": version_no,
             "path": path,
+            "segments": segments,
+            "n_closed": n_closed,
             "report_dt": report_dt,
             "source": source,
-            "n_rows": int(m.get("n_rows") or 0),
-            "n_open": int(m.get("n_open") or 0),
+            "n_rows": n_closed + n_open,
+            "n_open": n_open,
             "max_id": max(int(m.get("max_id") or 0), int(prev_max or 0)),
             "removed": int(m.get("removed") or 0),
             "changed": int(m.get("changed") or 0),
