@@ -145,6 +145,10 @@ SELECT t.file_nm, t.line_no, b.column_nm,
 FROM typed t, unnest(t.bad_cols) AS b(column_nm)
 JOIN snapshot_csv c ON c.file_nm = t.file_nm AND c.line_no = t.line_no"""
 
+STAGING_REPLACE_SQL = f"""WITH {typed('snapshot_csv', 'report_dt')},
+accepted AS (SELECT * FROM typed WHERE report_dt NOT IN (SELECT report_dt FROM typed WHERE len(bad_cols) > 0))
+SELECT {NINE} FROM accepted WHERE report_dt = (SELECT max(report_dt) FROM accepted)"""
+
 PARSE_DATE_SQL = f"""SELECT file_nm, line_no, {_date('msp_adding_dt')} AS parsed_dt,
   ({_date('msp_adding_dt')}) IS NOT NULL AS valid FROM snapshot_csv"""
 
@@ -355,6 +359,7 @@ BY_JOB = {
     "enforce_types": ENFORCE_TYPES_SQL,
     "snapshot_type_check": SNAPSHOT_TYPE_CHECK_SQL,
     "parse_date": PARSE_DATE_SQL,
+    "staging_replace": STAGING_REPLACE_SQL,
     "open_versions": OPEN_VERSIONS_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
     "previous_day": PREVIOUS_DAY_SQL,
