@@ -208,8 +208,8 @@ pairs AS (
         AND y.category_cd IS NOT DISTINCT FROM x.category_cd AND y.new_flag_cd IS NOT DISTINCT FROM x.new_flag_cd
         AND y.social_flag_cd IS NOT DISTINCT FROM x.social_flag_cd AND y.headcount IS NOT DISTINCT FROM x.headcount
         AND y.company IS NOT DISTINCT FROM x.company AND y.proprietor IS NOT DISTINCT FROM x.proprietor))
-  AND (SELECT count(*) FROM register_records r WHERE r.file_nm = a.file_nm)
-    = (SELECT count(*) FROM register_records r WHERE r.file_nm = b.file_nm))
+  AND (SELECT count(*) FROM register_records r WHERE r.report_dt = a.report_dt AND r.file_nm = a.file_nm)
+    = (SELECT count(*) FROM register_records r WHERE r.report_dt = b.report_dt AND r.file_nm = b.file_nm))
 SELECT report_dt, f1 AS file_nm, least(f1, min(f2)) AS group_first FROM pairs GROUP BY report_dt, f1"""
 
 # --- one load against the imported history -----------------------------------------
