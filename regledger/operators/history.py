@@ -131,6 +131,7 @@ def merge_tagged(
     key: str = KEY,
     reopen_returning: bool = False,
     held: DataFrame | None = None,
+    include_closed: bool = True,
 ) -> DataFrame:
     """The merged history with a ``_tag`` column saying what the load did to
     each row (see the tag constants).  Added rows have a NULL ``id``.
@@ -139,6 +140,8 @@ def merge_tagged(
     no open row, and is not changed, is added from the report date (tag
     ``RETURNED``) instead of being dropped.  Keys listed in ``held`` (taken
     out of the snapshot, for example as conflicting) keep their open rows.
+    With ``include_closed=False`` versions that were closed before the load
+    are left out (they never change); only their keys are read.
     """
     d = _date(report_dt)
     end = previous_day(d)
@@ -196,7 +199,7 @@ def merge_tagged(
         ),
         TAG,
     )
-    return closed.unionByName(out)
+    return closed.unionByName(out) if include_closed else out
 
 
 def assign_ids(tagged: DataFrame, max_id: int | Column) -> DataFrame:

@@ -237,7 +237,9 @@ def build_history(
             )
             held = quarantined.select(key).distinct()
         history = store.read(prev)
-        tagged = merge_tagged(history, snapshot, ld.report_dt, key, reopen_returning=reopen_returning, held=held)
+        tagged = merge_tagged(
+            history, snapshot, ld.report_dt, key, reopen_returning=reopen_returning, held=held, include_closed=False
+        )
         tagged = assign_ids(tagged, (prev or {}).get("max_id") or 0)
         prev = store.publish(tagged, ld.report_dt, ld.source, prev)
         result.published.append(prev)

@@ -91,7 +91,7 @@ class RegisterStreamLoad:
             if typed.where("bad").limit(1).count():
                 self.refused.append(day)
                 continue
-            tagged = merge_tagged(self.store.read(prev), typed.select(*SNAPSHOT_COLUMNS), day)
+            tagged = merge_tagged(self.store.read(prev), typed.select(*SNAPSHOT_COLUMNS), day, include_closed=False)
             tagged = assign_ids(tagged, (prev or {}).get("max_id") or 0)
             prev = self.store.publish(tagged, day, "xml", prev)
 
