@@ -17,7 +17,11 @@ def enforce_types(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else []
     rules = typed_value_columns()
-    bad_cols = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, _, bad in rules]), lambda x: x.isNotNull())
+    # array_except drops the NULL entries and keeps column order; unlike a
+    # lambda filter it stays inside generated code
+    bad_cols = F.array_except(
+        F.array(*[F.when(bad, F.lit(name)) for name, _, bad in rules]), F.array(F.lit(None).cast("string"))
+    )
     return raw.select(*keep, *[typed.alias(name) for name, typed, _ in rules], bad_cols.alias("bad_cols"))
 
 

@@ -13,31 +13,21 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regledger import schema as S
 
 
 def _readable(raw: DataFrame, person_name_tag: str) -> DataFrame:
-    """Rename the XML source's columns to the readable record names."""
-    attrs = [F.col("_" + tag).alias(name) for name, tag in S.XML_RECORD_ATTRIBUTES.items()]
-    company = F.transform(
-        S.XML_COMPANY_TAG,
-        lambda c: F.struct(*[c["_" + tag].alias(name) for name, tag in S.XML_COMPANY_ATTRIBUTES.items()]),
-    )
-
-    def person(p):
-        return F.transform(
-            p[person_name_tag],
-            lambda n: F.struct(*[n["_" + tag].alias(name) for name, tag in S.XML_PERSON_NAME_ATTRIBUTES.items()]),
-        )
+    """Rename the XML source's columns to the readable record names.
 
-    proprietor = F.transform(
-        S.XML_PROPRIETOR_TAG,
-        lambda p: F.struct(
-            *[p["_" + tag].alias(name) for name, tag in S.XML_PROPRIETOR_ATTRIBUTES.items()],
-            person(p).alias("person_name"),
-        ),
-    )
+    The nested elements are renamed by a cast to the readable struct types:
+    a struct cast maps fields by position, and the declared XML schema lists
+    them in the readable types' order.
+    """
+    attrs = [F.col("_" + tag).alias(name) for name, tag in S.XML_RECORD_ATTRIBUTES.items()]
+    company = F.col(S.XML_COMPANY_TAG).cast(T.ArrayType(S.COMPANY_TYPE))
+    proprietor = F.col(S.XML_PROPRIETOR_TAG).cast(T.ArrayType(S.PROPRIETOR_TYPE))
     extra = [c for c in raw.columns if c in ("file_nm", "report_dt")]
     return raw.select(*extra, *attrs, company.alias("company"), proprietor.alias("proprietor"))
 
