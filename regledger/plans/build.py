@@ -47,10 +47,17 @@ class BuildResult:
     loads: list[Load] = field(default_factory=list)
     published: list[dict] = field(default_factory=list)
     staged: DataFrame | None = None
+    quarantine_path: str | None = None
 
     def history(self) -> DataFrame:
         return self.store.read()
 
+    def quarantined(self) -> DataFrame | None:
+        """Rows held out by duplicate collapsing in this run, with report_dt."""
+        if self.quarantine_path is None:
+            return None
+        return self.store.spark.read.parquet(self.quarantine_path)
+
     def refused(self) -> list[Load]:
         return [ld for ld in self.loads if ld.refused]
 
@@ -160,6 +167,16 @@ def order_by_arrival(loads: list[Load], dump_files: DataFrame) -> list[Load]:
     return ordered
 
 
+def _conflict_counts(distinct: DataFrame, key: str, by: list[str]) -> DataFrame:
+    """Keys (within ``by``) holding more than one distinct row, with that number."""
+    return (
+        distinct.where(F.col(key).isNotNull())
+        .groupBy(*by, key)
+        .agg(F.count(F.lit(1)).alias("n_variants"))
+        .where("n_variants > 1")
+    )
+
+
 def quarantine_conflicts(snapshot: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
     """Collapse identical snapshot rows; split off keys with conflicting rows.
 
@@ -167,14 +184,31 @@ def quarantine_conflicts(snapshot: DataFrame, key: str = KEY) -> tuple[DataFrame
     that combine map-side, so a hot key costs one partial row per partition.
     """
     distinct = snapshot.select(*SNAPSHOT_COLUMNS).distinct()
-    conflicts = (
-        distinct.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
-    )
+    conflicts = _conflict_counts(distinct, key, []).select(key)
     clean = distinct.join(conflicts, key, "left_anti")
     held = distinct.join(conflicts, key, "left_semi")
     return clean, held
 
 
+def quarantine_report(staged: DataFrame, key: str = KEY) -> DataFrame:
+    """The rows a duplicate-collapsing build holds out of each load.
+
+    Per report date of an accepted snapshot (one without a bad value), every
+    distinct row of a key that has more than one distinct row that day, with
+    the number of such rows.  Quarantine depends on each snapshot alone, so
+    all dates are handled in one pass instead of load by load: one distinct
+    and one count, both keyed by (report_dt, key) and combined map-side, and
+    one join of the rows to the (small) list of conflicting keys.
+    """
+    refused = staged.where("bad").select("report_dt", "source").distinct()
+    accepted = staged.join(refused, ["report_dt", "source"], "left_anti")
+    distinct = accepted.select("report_dt", *SNAPSHOT_COLUMNS).distinct()
+    conflicts = _conflict_counts(distinct, key, ["report_dt"])
+    return distinct.join(conflicts, ["report_dt", key], "inner").select(
+        "report_dt", *SNAPSHOT_COLUMNS, "n_variants"
+    )
+
+
 def build_history(
     spark: SparkSession,
     base: str,
@@ -215,6 +249,8 @@ def build_history(
         loads = order_by_arrival(loads, dump_files)
 
     result = BuildResult(store, loads, staged=staged)
+    if collapse_duplicates:
+        result.quarantine_path = f"{base}/quarantine/run-{run}"
     prev = store.latest()
     if prev is None and history_import is not None:
         prev = publish_plain(store, history_import.select(*HISTORY_COLUMNS), None, "import", None)
@@ -233,7 +269,7 @@ def build_history(
         if collapse_duplicates:
             snapshot, quarantined = quarantine_conflicts(snapshot, key)
             quarantined.withColumn("report_dt", F.lit(ld.report_dt)).write.mode("append").parquet(
-                f"{base}/quarantine/run-{run}"
+                result.quarantine_path
             )
             held = quarantined.select(key).distinct()
         history = store.read(prev)

@@ -132,6 +132,18 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff.snapshot_diff(staged.select("report_dt", *SNAPSHOT_COLUMNS)).withColumnRenamed(KEY, "ogrn_num")
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted dump, the rows of keys a duplicate-collapsing build holds out.
+
+    These are the keys whose conflicting rows ``collapse_duplicate_keys``
+    quarantines instead of merging, found from the typed dumps alone, so a
+    data team can review them without running or rereading a build.
+    """
+    (recs,) = _tables(spark, folder, "register_records")
+    staged = build.stage_snapshots(spark, work_dir(spark, "quarantine"), records=recs)
+    return build.quarantine_report(staged)
+
+
 # --- dump files --------------------------------------------------------
 
 

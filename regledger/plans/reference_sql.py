@@ -135,6 +135,16 @@ SELECT report_dt, ogrn_num, count(*) AS n_rows,
   count(DISTINCT ({NINE})) AS n_distinct
 FROM flat WHERE ogrn_num IS NOT NULL GROUP BY report_dt, ogrn_num HAVING count(*) > 1"""
 
+_NINE_D = ", ".join(f"d.{c.strip()}" for c in NINE.split(","))
+
+QUARANTINE_REPORT_SQL = f"""WITH {FLAT},
+{typed('flat', 'report_dt')},
+accepted AS (SELECT * FROM typed WHERE report_dt NOT IN (SELECT report_dt FROM typed WHERE len(bad_cols) > 0)),
+d AS (SELECT DISTINCT report_dt, {NINE} FROM accepted),
+c AS (SELECT report_dt, ogrn_num, count(*) AS n_variants FROM d
+      WHERE ogrn_num IS NOT NULL GROUP BY report_dt, ogrn_num HAVING count(*) > 1)
+SELECT d.report_dt, {_NINE_D}, c.n_variants FROM d JOIN c ON d.report_dt = c.report_dt AND d.ogrn_num = c.ogrn_num"""
+
 # --- CSV snapshots ------------------------------------------------------------
 
 ENFORCE_TYPES_SQL = f"WITH {typed('snapshot_csv', 'file_nm, line_no')}\nSELECT file_nm, line_no, {NINE}, bad_cols FROM typed"
@@ -356,6 +366,7 @@ BY_JOB = {
     "union_files": UNION_FILES_SQL,
     "xml_typed_snapshot": XML_TYPED_SNAPSHOT_SQL,
     "duplicate_snapshot_rows": DUPLICATE_SNAPSHOT_ROWS_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
     "enforce_types": ENFORCE_TYPES_SQL,
     "snapshot_type_check": SNAPSHOT_TYPE_CHECK_SQL,
     "parse_date": PARSE_DATE_SQL,

@@ -64,3 +64,55 @@ def test_collapse_keeps_one_copy_and_quarantines_conflicts(spark, odd, workdir):
     h = res.history()
     # a key is never opened twice by one load
     assert h.where("ogrn_num IS NOT NULL").groupBy("ogrn_num").count().where("count > 1").count() == 0
+
+
+def test_quarantine_report_lists_what_the_collapsing_build_holds_out(spark, odd, workdir):
+    from regledger.plans import jobs
+    from regledger.schema import SNAPSHOT_COLUMNS
+    from regledger.testing import bag_difference, spark_bag
+
+    recs = spark.read.parquet(f"{odd}/register_records.parquet")
+    res = build.build_history(spark, workdir, records=recs, collapse_duplicates=True)
+    held = res.quarantined().select("report_dt", *SNAPSHOT_COLUMNS)
+    report = jobs.quarantine_report(spark, odd)
+    assert report.columns == ["report_dt", *SNAPSHOT_COLUMNS, "n_variants"]
+    only_report, only_build = bag_difference(spark_bag(report.drop("n_variants")), spark_bag(held))
+    assert not only_report and not only_build, (only_report, only_build)
+    # every listed key has as many rows that day as its count says, and more than one
+    per_key = report.groupBy("report_dt", "ogrn_num").agg(F.count(F.lit(1)).alias("n"), F.max("n_variants").alias("m"))
+    assert per_key.where("n <> m OR n < 2").count() == 0
+
+
+def test_quarantine_report_on_hand_built_rows(spark):
+    from pyspark.sql import types as T
+
+    from regledger.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+
+    d1, d2 = dt.date(2024, 1, 10), dt.date(2024, 2, 10)
+    base = dict(zip(SNAPSHOT_COLUMNS, [dt.date(2020, 1, 1), 1, 1, 0, 0, 5, "7700000000", None, "Alpha"]))
+
+    def row(day, key, name, bad=False, source="xml"):
+        values = {**base, "ogrn_num": key, "client_nm": name}
+        return (day, source, *[values[c] for c in SNAPSHOT_COLUMNS], bad)
+
+    staged = spark.createDataFrame(
+        [
+            row(d1, "1", "Alpha"),
+            row(d1, "1", "Alpha"),  # an exact copy collapses and is no conflict
+            row(d1, "2", "Beta"),
+            row(d1, "2", "beta"),  # case counts
+            row(d1, "2", None),  # NULL is a value of its own
+            row(d1, None, "x"),
+            row(d1, None, "y"),  # rows without a key are never quarantined
+            row(d2, "3", "Gamma"),
+            row(d2, "3", "Delta"),
+            row(d2, "4", "Bad", bad=True),  # a refused dump quarantines nothing
+        ],
+        T.StructType(
+            [T.StructField("report_dt", T.DateType()), T.StructField("source", T.StringType())]
+            + list(SNAPSHOT_SCHEMA.fields)
+            + [T.StructField("bad", T.BooleanType())]
+        ),
+    )
+    out = {(r.report_dt, r.ogrn_num, r.client_nm, r.n_variants) for r in build.quarantine_report(staged).collect()}
+    assert out == {(d1, "2", "Beta", 3), (d1, "2", "beta", 3), (d1, "2", None, 3)}
