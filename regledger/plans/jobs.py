@@ -342,6 +342,16 @@ def register_history_build(spark: SparkSession, folder: str) -> DataFrame:
     return _full_build(spark, folder).history()
 
 
+def point_in_time_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The open register as published after every load of the full build.
+
+    One row per open version and report date, read from each load's
+    published version, so the register of any past date can be audited
+    without replaying the loads up to it.
+    """
+    return _full_build(spark, folder).store.published_registers()
+
+
 def load_report_series(spark: SparkSession, folder: str) -> DataFrame:
     """Removed, changed and added rows of every load of the full build."""
     return build.load_reports(_full_build(spark, folder).store).drop("returned")

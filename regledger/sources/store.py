@@ -80,6 +80,39 @@ class HistoryStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(*entry["segments"])
 
+    def published_registers(self) -> DataFrame:
+        """The open register as each load published it: report_dt, version_no, the history columns.
+
+        A load's version holds its whole open register in its own
+        ``part=open`` folder, so the register at every report date is read
+        as published, not rebuilt.  All folders are read in one scan; each
+        row finds its version through the folder it was read from, joined
+        to the manifest, which has one row per load and is broadcast.
+        """
+        loads = (
+            self.manifest()
+            .where(F.col("report_dt").isNotNull())
+            .select("version_no", "path", "report_dt", "segments")
+            .collect()
+        )
+        paths = [f"{r.path}/part=open" for r in loads if f"{r.path}/part=open" in (r.segments or [])]
+        if not paths:
+            schema = T.StructType(
+                [T.StructField("report_dt", T.DateType()), T.StructField("version_no", T.IntegerType())]
+                + list(HISTORY_SCHEMA.fields)
+            )
+            return self.spark.createDataFrame([], schema)
+        by_folder = self.spark.createDataFrame(
+            [(r.path.rstrip("/").rsplit("/", 1)[-1], r.version_no, r.report_dt) for r in loads],
+            "version_dir string, version_no int, report_dt date",
+        )
+        rows = (
+            self.spark.read.schema(HISTORY_SCHEMA)
+            .parquet(*paths)
+            .withColumn("version_dir", F.regexp_extract(F.col("_metadata.file_path"), r"/(v[0-9]+-[0-9a-f]+)/part=open/", 1))
+        )
+        return rows.join(F.broadcast(by_folder), "version_dir").select("report_dt", "version_no", *HISTORY_COLUMNS)
+
     def publish(
         self,
         tagged: DataFrame,

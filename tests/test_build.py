@@ -112,3 +112,21 @@ def test_versions_are_listed_in_load_order(spark, odd, workdir):
     last = res.history()
     assert v[-1].n_rows == last.count()
     assert v[-1].n_open == last.where("effective_to_dt = DATE'5999-12-31'").count()
+
+
+def test_published_registers_equal_the_open_rows_of_each_version(spark, odd, workdir):
+    from regledger.schema import HISTORY_COLUMNS, OPEN_DATE
+
+    h = spark.read.parquet(f"{odd}/history_import.parquet")
+    recs = spark.read.parquet(f"{odd}/register_records.parquet")
+    res = build.build_history(spark, workdir, h, records=recs)
+    regs = res.store.published_registers()
+    assert regs.columns == ["report_dt", "version_no", *HISTORY_COLUMNS]
+    loads = res.store.manifest().where("report_dt IS NOT NULL").collect()
+    assert {r.report_dt for r in regs.select("report_dt").distinct().collect()} <= {r.report_dt for r in loads}
+    for entry in loads:
+        expected = res.store.read(entry.asDict()).where(F.col("effective_to_dt") == F.lit(OPEN_DATE))
+        got = regs.where(F.col("version_no") == entry.version_no).select(*HISTORY_COLUMNS)
+        only_got, only_expected = bag_difference(spark_bag(got), spark_bag(expected))
+        assert not only_got and not only_expected, (entry.report_dt, only_got, only_expected)
+        assert got.count() == entry.n_open
