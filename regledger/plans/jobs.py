@@ -352,6 +352,15 @@ def point_in_time_register(spark: SparkSession, folder: str) -> DataFrame:
     return _full_build(spark, folder).store.published_registers()
 
 
+def history_diff_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load of the full build, every version it opened and every version it closed.
+
+    Read from each load's published version, so a build can be audited
+    entity by entity without rereading or replaying it.
+    """
+    return _full_build(spark, folder).store.load_changes()
+
+
 def load_report_series(spark: SparkSession, folder: str) -> DataFrame:
     """Removed, changed and added rows of every load of the full build."""
     return build.load_reports(_full_build(spark, folder).store).drop("returned")

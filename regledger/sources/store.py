@@ -54,6 +54,12 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def _with_load(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [T.StructField("report_dt", T.DateType()), T.StructField("version_no", T.IntegerType())] + list(schema.fields)
+    )
+
+
 class HistoryStore:
     """A folder of published history versions and their manifest."""
 
@@ -80,38 +86,74 @@ class HistoryStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(*entry["segments"])
 
+    def _load_entries(self) -> list:
+        """Manifest rows of the loads (not the import), oldest first, with the previous max id."""
+        rows = sorted(self.manifest().collect(), key=lambda r: r.version_no)
+        out, prev_max = [], 0
+        for r in rows:
+            if r.report_dt is not None:
+                out.append((r, prev_max))
+            prev_max = max(prev_max, r.max_id or 0)
+        return out
+
+    def _read_parts(self, entries: list, part: str) -> DataFrame | None:
+        """Rows of one part of the given versions, each with its version's
+        report_dt, version_no and previous max id.
+
+        All folders are read in one scan; each row finds its version through
+        the folder it was read from, joined to the manifest rows, which number
+        one per load and are broadcast.
+        """
+        listed = [(r, m) for r, m in entries if f"{r.path}/part={part}" in (r.segments or [])]
+        if not listed:
+            return None
+        by_folder = self.spark.createDataFrame(
+            [(r.path.rstrip("/").rsplit("/", 1)[-1], r.version_no, r.report_dt, m) for r, m in listed],
+            "version_dir string, version_no int, report_dt date, prev_max_id long",
+        )
+        pattern = f"/(v[0-9]+-[0-9a-f]+)/part={part}/"
+        rows = (
+            self.spark.read.schema(HISTORY_SCHEMA)
+            .parquet(*[f"{r.path}/part={part}" for r, _ in listed])
+            .withColumn("version_dir", F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
+        )
+        return rows.join(F.broadcast(by_folder), "version_dir")
+
     def published_registers(self) -> DataFrame:
         """The open register as each load published it: report_dt, version_no, the history columns.
 
         A load's version holds its whole open register in its own
         ``part=open`` folder, so the register at every report date is read
-        as published, not rebuilt.  All folders are read in one scan; each
-        row finds its version through the folder it was read from, joined
-        to the manifest, which has one row per load and is broadcast.
+        as published, not rebuilt.
         """
-        loads = (
-            self.manifest()
-            .where(F.col("report_dt").isNotNull())
-            .select("version_no", "path", "report_dt", "segments")
-            .collect()
-        )
-        paths = [f"{r.path}/part=open" for r in loads if f"{r.path}/part=open" in (r.segments or [])]
-        if not paths:
-            schema = T.StructType(
-                [T.StructField("report_dt", T.DateType()), T.StructField("version_no", T.IntegerType())]
-                + list(HISTORY_SCHEMA.fields)
-            )
+        rows = self._read_parts(self._load_entries(), "open")
+        if rows is None:
+            return self.spark.createDataFrame([], _with_load(HISTORY_SCHEMA))
+        return rows.select("report_dt", "version_no", *HISTORY_COLUMNS)
+
+    def load_changes(self) -> DataFrame:
+        """Per load, the versions it opened and closed: report_dt, version_no, change, the history columns.
+
+        A load's ``part=closed`` folder holds exactly the versions it closed
+        (with their new end date and flag); the versions it opened are the
+        rows of its open register with ids above every earlier id.
+        """
+        entries = self._load_entries()
+        parts = []
+        opened = self._read_parts(entries, "open")
+        if opened is not None:
+            parts.append(opened.where(F.col("id") > F.col("prev_max_id")).withColumn("change", F.lit("opened")))
+        closed = self._read_parts(entries, "closed")
+        if closed is not None:
+            parts.append(closed.withColumn("change", F.lit("closed")))
+        if not parts:
+            fields = _with_load(HISTORY_SCHEMA).fields
+            schema = T.StructType(fields[:2] + [T.StructField("change", T.StringType())] + fields[2:])
             return self.spark.createDataFrame([], schema)
-        by_folder = self.spark.createDataFrame(
-            [(r.path.rstrip("/").rsplit("/", 1)[-1], r.version_no, r.report_dt) for r in loads],
-            "version_dir string, version_no int, report_dt date",
-        )
-        rows = (
-            self.spark.read.schema(HISTORY_SCHEMA)
-            .parquet(*paths)
-            .withColumn("version_dir", F.regexp_extract(F.col("_metadata.file_path"), r"/(v[0-9]+-[0-9a-f]+)/part=open/", 1))
-        )
-        return rows.join(F.broadcast(by_folder), "version_dir").select("report_dt", "version_no", *HISTORY_COLUMNS)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select("report_dt", "version_no", "change", *HISTORY_COLUMNS)
 
     def publish(
         self,

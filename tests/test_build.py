@@ -114,19 +114,39 @@ def test_versions_are_listed_in_load_order(spark, odd, workdir):
     assert v[-1].n_open == last.where("effective_to_dt = DATE'5999-12-31'").count()
 
 
-def test_published_registers_equal_the_open_rows_of_each_version(spark, odd, workdir):
+def test_published_registers_and_load_changes_equal_a_version_by_version_comparison(spark, odd, workdir):
     from regledger.schema import HISTORY_COLUMNS, OPEN_DATE
 
     h = spark.read.parquet(f"{odd}/history_import.parquet")
     recs = spark.read.parquet(f"{odd}/register_records.parquet")
     res = build.build_history(spark, workdir, h, records=recs)
     regs = res.store.published_registers()
+    changes = res.store.load_changes()
     assert regs.columns == ["report_dt", "version_no", *HISTORY_COLUMNS]
-    loads = res.store.manifest().where("report_dt IS NOT NULL").collect()
-    assert {r.report_dt for r in regs.select("report_dt").distinct().collect()} <= {r.report_dt for r in loads}
-    for entry in loads:
-        expected = res.store.read(entry.asDict()).where(F.col("effective_to_dt") == F.lit(OPEN_DATE))
-        got = regs.where(F.col("version_no") == entry.version_no).select(*HISTORY_COLUMNS)
-        only_got, only_expected = bag_difference(spark_bag(got), spark_bag(expected))
-        assert not only_got and not only_expected, (entry.report_dt, only_got, only_expected)
-        assert got.count() == entry.n_open
+    assert changes.columns == ["report_dt", "version_no", "change", *HISTORY_COLUMNS]
+    got_open = {}
+    for r in regs.collect():
+        got_open.setdefault(r.version_no, []).append(tuple(r[c] for c in HISTORY_COLUMNS))
+    got_change = {}
+    for r in changes.collect():
+        got_change.setdefault((r.version_no, r.change), []).append(tuple(r[c] for c in HISTORY_COLUMNS))
+    entries = sorted(res.store.manifest().collect(), key=lambda r: r.version_no)
+    before = []
+    for entry in entries:
+        rows = [tuple(r[c] for c in HISTORY_COLUMNS) for r in res.store.read(entry.asDict()).collect()]
+        if entry.report_dt is not None:
+            to = HISTORY_COLUMNS.index("effective_to_dt")
+            ident = HISTORY_COLUMNS.index("id")
+            open_now = [r for r in rows if r[to] == OPEN_DATE]
+            open_before = {r[ident] for r in before if r[to] == OPEN_DATE}
+            open_ids_now = {r[ident] for r in open_now}
+            ids_before = {r[ident] for r in before}
+            opened = [r for r in rows if r[ident] not in ids_before]
+            closed = [r for r in rows if r[ident] in open_before and r[ident] not in open_ids_now]
+            assert sorted(got_open.get(entry.version_no, []), key=repr) == sorted(open_now, key=repr)
+            assert len(open_now) == entry.n_open
+            assert sorted(got_change.get((entry.version_no, "opened"), []), key=repr) == sorted(opened, key=repr)
+            assert sorted(got_change.get((entry.version_no, "closed"), []), key=repr) == sorted(closed, key=repr)
+        before = rows
+    # the odd tables make loads both open and close versions
+    assert any(k[1] == "opened" for k in got_change) and any(k[1] == "closed" for k in got_change)
