@@ -17,21 +17,29 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regledger.llm.arrays import parts, text_bytes
 
-# A stretch may begin at a space only if what follows can't be white space:
-# controls and the first bytes of the wider Unicode spaces are left alone.
-_VISIBLE = np.ones(256, dtype=bool)
-_VISIBLE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
-# Latin letters, plain or as the second byte after 0xC3, and what ends a run of letters.
-_LETTER, _ACCENTED, _MARK = (np.zeros(256, dtype=bool) for _ in range(3))
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
-_ACCENTED[[x for x in range(0x80, 0xC0) if x not in (0x97, 0xB7)]] = True
-_MARK[[0x0A, *range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+# What each byte can be part of.  A stretch may begin at a space only if what
+# follows can't be white space: controls and the first bytes of the wider
+# Unicode spaces are left alone.
+_VISIBLE, _LETTER, _ACCENTED, _MARK, _SPACE, _C3, _BREAK, _PLAIN = (1 << i for i in range(8))
+_KIND = np.zeros(256, dtype=np.uint8)
+for _flag, _bytes in (
+    (_VISIBLE, set(range(0x21, 0x100)) - {0x7F, 0xC2, 0xE1, 0xE2, 0xE3}),
+    (_LETTER, {*range(65, 91), *range(97, 123)}),
+    (_ACCENTED, set(range(0x80, 0xC0)) - {0x97, 0xB7}),  # after 0xC3, a Latin letter
+    (_MARK, {0x0A, *range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)}),
+    (_SPACE, {0x20}),
+    (_C3, {0xC3}),
+    (_BREAK, {0x0A}),
+    (_PLAIN, set(range(0x21, 0x7F))),
+):
+    _KIND[list(_bytes)] |= _flag
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -40,20 +48,13 @@ class TextEncoder:
     """Encodes text columns through ``encode``, which maps texts to packed ids.
 
     Up to ``remembered`` short stretches are kept with their ids between
-    calls, so memory stays bounded however many distinct words there are.
+    calls, as Arrow arrays, so memory stays bounded however many distinct
+    words there are.
     """
 
-    def __init__(self, encode: Encode, remembered: int = 500_000):
-        self.encode, self.remembered, self.known = encode, remembered, {}
-
-    def ids_of(self, texts: list[str]) -> list[bytes]:
-        found = [self.known.get(t) for t in texts]
-        new = [i for i, x in enumerate(found) if x is None]
-        for i, ids in zip(new, self.encode([texts[i] for i in new]) if new else []):
-            found[i] = ids
-            if len(self.known) < self.remembered and len(texts[i]) <= 64:
-                self.known[texts[i]] = ids
-        return found
+    def __init__(self, encode: Encode, remembered: int = 1_000_000):
+        self.encode, self.remembered = encode, remembered
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, column: pa.Array) -> pa.Array:
         """The packed ids of every row; a null counts as an empty text, which has no ids."""
@@ -61,28 +62,34 @@ class TextEncoder:
         if not len(raw):
             return pa.array([b""] * len(column), pa.binary())
         at = cuts(offsets, raw)
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(raw)]).dictionary_encode()
-        code = stretches.indices.to_numpy(zero_copy_only=False)
-        ids = self.ids_of(stretches.dictionary.cast(pa.large_string()).to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, first = np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum(size) - size
-        n = size[code]
-        total = np.concatenate([[0], np.cumsum(n)])
-        out = flat[np.arange(total[-1]) + np.repeat(first[code] - total[:-1], n)]
-        ends = (total[np.searchsorted(at, offsets)] * 4).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends), pa.py_buffer(out)])
+        where = pa.py_buffer(at.astype(np.int32))
+        stretches = pa.Array.from_buffers(pa.string(), len(at) - 1, [None, where, pa.py_buffer(raw)]).dictionary_encode()
+        place = pc.index_in(stretches.dictionary, value_set=self.known)
+        new = stretches.dictionary.filter(place.is_null())
+        fresh = pa.array(self.encode(new.to_pylist()), pa.binary())
+        n = np.array(place.fill_null(-1))
+        n[n < 0] = len(self.known) + np.arange(len(new))
+        every = pa.concat_arrays([self.ids, fresh])
+        _, ends, data = every.take(pa.array(n[stretches.indices])).buffers()
+        if len(self.known) < self.remembered:
+            short = pc.less_equal(pc.binary_length(new), 64)
+            self.known = pa.concat_arrays([self.known, new.filter(short)])
+            self.ids = pa.concat_arrays([self.ids, fresh.filter(short)])
+        rows = np.frombuffer(ends, np.int32)[np.searchsorted(at, offsets)]
+        return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(rows), data])
 
 
 def cuts(offsets: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Where stretches begin, and the end: places at which every split pattern starts a new piece."""
+    kind = _KIND[raw]
+    here, after = kind[:-1], kind[1:]
     cut = np.zeros(len(raw) + 1, dtype=bool)
-    cut[:-2] = (raw[:-1] == 0x20) & _VISIBLE[raw[1:]]
-    letter = _LETTER[raw]
-    letter[1:] |= (raw[:-1] == 0xC3) & _ACCENTED[raw[1:]]
-    mark = letter[:-1] & _MARK[raw[1:]]
-    cut[1:-1] |= mark
-    # A single line break between a mark or letter and a letter stands alone.
-    cut[2:-1] |= (raw[1:-1] == 0x0A) & (raw[:-2] > 0x20) & (raw[:-2] < 0x7F) & _LETTER[raw[2:]]
+    cut[:-2] = (here & _SPACE != 0) & (after & _VISIBLE != 0)
+    letter = kind & _LETTER != 0
+    letter[1:] |= (here & _C3 != 0) & (after & _ACCENTED != 0)
+    cut[1:-1] |= letter[:-1] & (after & _MARK != 0)
+    # A single line break between a visible character and a letter stands alone.
+    cut[2:-1] |= (kind[1:-1] & _BREAK != 0) & (kind[:-2] & _PLAIN != 0) & (kind[2:] & _LETTER != 0)
     cut[offsets] = True
     return np.flatnonzero(cut)
 

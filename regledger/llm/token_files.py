@@ -43,10 +43,12 @@ def pack_ids(column: pa.Array) -> pa.Array:
     inside = np.arange(total) - first_block[row]
     size = np.minimum(BLOCK, n[row] - inside * BLOCK)
     # One line for each block, filled up with zeros that cost nothing and are cut off when read.
-    table = np.zeros((total, BLOCK + 60), np.uint64)
-    at = np.repeat(np.arange(total), size), np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size)
+    line = BLOCK + 60
+    at = np.arange(len(ids)) + np.repeat(np.arange(total) * line - (np.cumsum(size) - size), size)
+    table, bits = np.zeros(total * line, np.uint32), np.zeros(total * line, np.uint8)
     table[at] = ids
-    bits = np.frexp(table.astype(np.float64))[1].astype(np.uint8)
+    bits[at] = np.frexp(ids.astype(np.float64))[1]
+    bits = bits.reshape(total, line)
     choice = np.zeros((total, BLOCK), np.uint8)
     widest = bits[:, :BLOCK].copy()
     for count in range(1, 61):
@@ -64,11 +66,13 @@ def pack_ids(column: pa.Array) -> pa.Array:
     block, start, selector = map(np.concatenate, zip((none, none, none.astype(np.uint8)), *taken))
     order = np.lexsort((start, block))
     block, start, selector = block[order], start[order], selector[order]
-    words = selector.astype(np.uint64)
+    words = np.empty(len(selector), np.uint64)
     for code, count in enumerate(COUNTS):
         mine = np.flatnonzero(selector == code)
+        first, out = block[mine] * line + start[mine], np.full(len(mine), code, np.uint64)
         for j in range(count):
-            words[mine] |= table[block[mine], start[mine] + j] << np.uint64(4 + j * (60 // count))
+            out |= table[first + j].astype(np.uint64) << np.uint64(4 + j * (60 // count))
+        words[mine] = out
     per_block = np.bincount(block, minlength=total)
     before = np.concatenate([[0], np.cumsum(per_block)])
     # Head (block count and index, 4 bytes each, evened to 8) and words of each row.
