@@ -20,6 +20,7 @@ dropped, and the rest are compared by their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,60 +171,73 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 SIMILAR = "100 * shared >= 80 * (na + nb - shared)"
 
 
-def _cluster(group: pa.Table) -> pa.Table:
-    """Links among the sets of one block pair: enough to connect all that are similar.
-
-    The first set left is compared with all others.  The distance 1 - similarity
-    is a metric, so a set linked to it can only be similar to a set beyond its
-    reach if their distances from it differ by at most 0.2; all others are done.
-    """
-    keys = group.column("set").to_numpy()
-    sets = [np.frombuffer(x.as_py(), "<u8") for x in group.column("shingles")]
-    left, a, b = np.unique(keys, return_index=True)[1], [], []
-    while len(left) > 1:
-        size = np.array([len(sets[i]) for i in left])
-        inside = np.isin(np.concatenate([sets[i] for i in left]), sets[left[0]])
-        shared = np.add.reduceat(inside.astype(np.int64), np.cumsum(size) - size)
-        either = size[0] + size - shared
-        near = 100 * shared >= 80 * either
-        a.append(np.repeat(keys[left[0]], near.sum())), b.append(keys[left[near]])
-        far = 1 - shared / either
-        border = far[~near].min(initial=9.0)
-        stay = ~near | (far >= border - 0.2 - 1e-9)
-        stay[0] = False
-        left = left[stay]
-    nodes, roots = forest(np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b]))
+def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every set on the left with every set on the right."""
+    token, code, n = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    keep = np.cumsum(n > 1) - 1  # a shingle found once is shared by none
+    code = np.where(n[code] > 1, keep[code], -1)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    order = np.argsort(code, kind="stable")
+    row, code, out = row[order], code[order], np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(keep[-1]) + 1, 2048):
+        some = slice(*np.searchsorted(code, [low, low + 2048]))
+        has = np.zeros((len(left) + len(right), 2048), np.float32)
+        has[row[some], code[some] - low] = 1
+        out += has[: len(left)] @ has[len(left) :].T
+    return out
+
+
+def _all_links(group: pa.Table) -> pa.Table:
+    """Links that connect all similar sets of two blocks, or of one."""
+    i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
+    keys, own = group.column("set").to_numpy(), group.column("own").to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), "<u8") for x in group.column("shingles")]
+    left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+    if not len(left) or not len(right):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    size = np.array([len(x) for x in sets])
+    shared = _shared([sets[x] for x in left], [sets[x] for x in right]).astype(np.int64)
+    a, b = np.nonzero(100 * shared >= 80 * (size[left][:, None] + size[right][None, :] - shared))
+    nodes, roots = forest(keys[left[a]], keys[right[b]])
     return pa.table({"a": nodes, "b": roots})
 
 
 def _link_frequent(sets: DataFrame, folder: str, block: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among those of mostly frequent shingles."""
     spark = sets.sparkSession
-    links, groups = None, _combinations(sets).distinct()
-    groups.write.parquet(f"{folder}/groups-0")
-    groups = spark.read.parquet(f"{folder}/groups-0")
-    # Large groups are mostly copies with small changes.  Comparing each with the
-    # first of its group, two times over, leaves only the odd ones out.
-    for n in (1, 2):
+    _combinations(sets).distinct().write.parquet(f"{folder}/groups-0")
+    groups, links = spark.read.parquet(f"{folder}/groups-0"), []
+    for n in range(3):
+        # Sets that share a combination, directly or through others, are a family.
         first = groups.groupBy("combination").agg(F.min("set").alias("first"), F.count("*").alias("m")).where("m > 1").drop("m")
         members = groups.join(first, "combination").where("set <> first")
+        family = components(members.select(F.col("first").alias("a"), F.col("set").alias("b"))).select(F.col("id").alias("set"), F.col("component").alias("family"))
+        family = family.join(sets.select("set", "n"), "set")
+        size = family.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("n") / (500 * block))).cast("int").alias("blocks"))
+        family.join(size, "family").select("set", "family", "blocks").write.parquet(f"{folder}/families-{n}")
+        family = spark.read.parquet(f"{folder}/families-{n}")
+        large = family.where("blocks > 1")
+        last = n == 2 or large.isEmpty()
+        own = (family if last else family.where("blocks = 1")).withColumn("own", F.pmod("set", "blocks").cast("int"))
+        met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed = met.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set").join(sets.select("set", "shingles"), "set")
+        links.append(placed.groupBy("family", "i", "j").applyInArrow(_all_links, "a long, b long"))
+        if last:
+            break
+        # Large families are mostly copies with small changes.  Compare each set with
+        # the first of its group.  1 - similarity is a metric, so a set within 0.2 of
+        # the first one can be similar to a set beyond that only if their distances
+        # from it differ by 0.2 at most: all others of the near ones are done.
+        members = members.join(large.select("set"), "set", "left_semi")
         compared = _compare(members.select(F.col("first").alias("a"), F.col("set").alias("b")).distinct(), sets)
         compared.write.parquet(f"{folder}/compared-{n}")
         compared = spark.read.parquet(f"{folder}/compared-{n}").withColumn("near", F.expr(SIMILAR)).withColumn("far", 1 - F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared")))
-        new = compared.where("near").select("a", "b")
-        links = new if links is None else links.union(new)
+        links.append(compared.where("near").select("a", "b"))
         seen = members.join(compared.select(F.col("a").alias("first"), F.col("b").alias("set"), "near", "far"), ["first", "set"])
         border = seen.where("NOT near").groupBy("combination").agg(F.min("far").alias("border"))
-        # See _cluster: a set near the first one stays only if it may reach one that is not.
-        groups = seen.join(border, "combination").where("NOT near OR far >= border - 0.2 - 1e-9").select("combination", "set")
-        groups.write.parquet(f"{folder}/groups-{n}")
-        groups = spark.read.parquet(f"{folder}/groups-{n}")
-    count = groups.groupBy("combination").agg(F.count("*").alias("m")).where("m > 1")
-    blocks = groups.join(count, "combination").withColumn("blocks", F.ceil(F.col("m") / block).cast("int"))
-    own = blocks.withColumn("own", F.pmod("set", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = own.select("combination", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set").join(sets.select("set", "shingles"), "set")
-    rest = placed.groupBy("combination", "i", "j").applyInArrow(_cluster, "a long, b long")
-    return links.union(rest)
+        seen.join(border, "combination").where("NOT near OR far >= border - 0.2 - 1e-9").select("combination", "set").write.parquet(f"{folder}/groups-{n + 1}")
+        groups = spark.read.parquet(f"{folder}/groups-{n + 1}")
+    return reduce(DataFrame.union, links)
 
 
 def link_texts(docs: DataFrame, rare: int = 20, block: int = 2000) -> DataFrame:
