@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +29,34 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, in_task: int = 500_000) -> DataFrame:
     """(id, component) of every node in ``links`` (a, b): the smallest id that it reaches.
 
-    Nodes send their neighbours to the smallest one they know, first the
-    larger neighbours, then all smaller ones, until every component is a star
-    around its smallest node.  A node's neighbours are never gathered: their
-    minimum is an aggregate, and joins on a node with many links can be split.
-    Each round is written to the shared work folder and read back.  Links with
-    a null end and links of a node to itself are ignored.
+    First every task replaces up to ``in_task`` links by stars around the
+    smallest nodes that they connect.  If one task had them all, that is the
+    answer.  Else nodes send their neighbours to the smallest one they know,
+    first the larger neighbours, then all smaller ones, until every component
+    is a star.  A node's neighbours are never gathered: their minimum is an
+    aggregate, and joins on a node with many links can be split.  Each round
+    is written to the shared work folder and read back.  Links with a null
+    end and links of a node to itself are ignored.
     """
     spark, folder = links.sparkSession, work_dir(links.sparkSession, "components")
-    pair = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = links.where("a <> b").select(pair.alias("p")).select("p.*").distinct()
+    links.where("a <> b").select("a", "b").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [(b.column("a").to_numpy(), b.column("b").to_numpy()) for b in batches if b.num_rows]
+        if ends:
+            nodes, roots = forest(*map(np.concatenate, zip(*ends)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["a", "b"])
+
+    kind = links.schema["a"].dataType.simpleString()
+    tasks = -(-links.count() // in_task) or 1
+    edges = links.repartition(tasks).mapInArrow(stars, f"a {kind}, b {kind}")
+    if tasks == 1:
+        edges.write.parquet(f"{folder}/stars")
+        return spark.read.parquet(f"{folder}/stars").toDF("id", "component")
 
     def stored(df: DataFrame, n: int) -> tuple[DataFrame, tuple]:
         df.write.parquet(f"{folder}/{n}")
@@ -46,13 +64,14 @@ def components(links: DataFrame) -> DataFrame:
         # The sum of hashes tells whether a round has changed any link.
         return df, tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges, seen = stored(edges, 0)
+    edges, seen = stored(edges.where("a <> b").distinct(), 0)
     n = 0
     while seen[0]:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = larger.where("a <> b").distinct()
+        n += 1
+        edges, _ = stored(larger.where("a <> b").distinct(), n)
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         n += 1

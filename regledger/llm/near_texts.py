@@ -240,7 +240,7 @@ def _link_frequent(sets: DataFrame, folder: str, block: int) -> DataFrame:
     return reduce(DataFrame.union, links)
 
 
-def link_texts(docs: DataFrame, rare: int = 20, block: int = 2000) -> DataFrame:
+def link_texts(docs: DataFrame, rare: int = 20, block: int = 1000) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
     Words are compared without regard to the case of A-Z.  Two texts link at

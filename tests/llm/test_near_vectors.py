@@ -67,7 +67,8 @@ def test_components_of_chains_stars_and_loops(spark):
     links += [(int(a), int(b)) for a, b in rng.integers(200, 400, (90, 2))]
     real = [x for x in links if None not in x and x[0] != x[1]]
     ids = {i for x in real for i in x}
-    got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == reachable(ids, real)
+    for in_task in (500_000, 40):
+        got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long"), in_task).collect()}
+        assert got == reachable(ids, real)
     a, b = np.array(real).T
     assert dict(zip(*(x.tolist() for x in forest(a, b)))) == got
