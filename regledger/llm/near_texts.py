@@ -3,7 +3,7 @@
 A text is its set of five-word shingles.  Equal sets are one node.  For the
 others, an index of shingles must let every similar pair meet:
 
-* Shingles with a hash in the lowest 30 % are counted.  Those found in few
+* Shingles with a hash in the lowest 40 % are counted.  Those found in few
   sets are *rare*, all others *frequent*.  Put rare shingles first: two sets
   with a similarity of 0.8 share one of the first n/5 + 1 or so, the prefix.
   If that is a rare one, a single shingle leads from one set to the other.
@@ -32,7 +32,7 @@ from regledger.llm.components import components, forest
 from regledger.session import work_dir
 
 WORDS = 5
-COUNTED = np.uint64(int(0.3 * 2**64))
+COUNTED = np.uint64(int(0.4 * 2**64))
 BUCKET = 200_000  # shingles in a bucket of the index
 _U = np.uint64
 

@@ -9,6 +9,7 @@ so no task holds a whole bucket, and only sums and a few links leave a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,21 +35,28 @@ def _usable(column: str):
     return x.isNotNull() & F.coalesce(finite & F.exists(x, lambda v: v != 0), F.lit(False))
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 20, planes: int = 14, block: int = 1024) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = 0.98, missed: float = 2e-5, block: int = 1024) -> DataFrame:
     """One row for each row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id.
 
     Two vectors link if their labels are equal and not null and their cosine
     is ``least`` or more.  n_links counts the linked other rows;
     component_id is the smallest vec_id reachable.  Vectors that are null,
     zero, or hold null or non-finite components, and vectors of different
-    length, do not link.  At a cosine of 0.98 the default tables miss one
-    pair in about 25,000, above it far fewer.  Equal vectors are compared once.
+    length, do not link.  Equal vectors are compared once.
+
+    A share of ``missed`` is the chance that a pair just at ``least`` meets in
+    no table; for closer pairs it is far smaller.  There are as many planes as
+    keep buckets at some tens of vectors, and as many tables as that takes.
     """
     spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "near-vectors")
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), "label")
     classes = rows.where(F.col("label").isNotNull() & _usable("v")).groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
+    planes = max(4, round(math.log2(largest / 32)))
+    agree = (1 - math.acos(least) / math.pi) ** planes
+    tables = math.ceil(math.log(missed) / math.log(1 - agree))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
