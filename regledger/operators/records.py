@@ -30,16 +30,20 @@ ATTRIBUTE_FIELDS = {
 
 
 def has_company() -> Column:
-    return F.coalesce(F.size("company") > 0, F.lit(False))
+    return F.coalesce(F.array_size("company") > 0, F.lit(False))
 
 
 def has_proprietor() -> Column:
-    return F.coalesce(F.size("proprietor") > 0, F.lit(False))
+    return F.coalesce(F.array_size("proprietor") > 0, F.lit(False))
 
 
 def subject_count() -> Column:
-    """Number of subject elements of a record (entries of both arrays)."""
-    return F.coalesce(F.size("company"), F.lit(0)) + F.coalesce(F.size("proprietor"), F.lit(0))
+    """Number of subject elements of a record (entries of both arrays).
+
+    array_size gives NULL for an absent element in every session; size gives
+    -1 when ANSI mode is off.
+    """
+    return F.coalesce(F.array_size("company"), F.lit(0)) + F.coalesce(F.array_size("proprietor"), F.lit(0))
 
 
 def _ensure(df: DataFrame, ok: Column, message: str) -> DataFrame:

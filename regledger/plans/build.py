@@ -28,8 +28,11 @@ from regledger.operators.history import assign_ids, merge_tagged
 from regledger.operators.records import flatten_records
 from regledger.operators.snapshot import typed_snapshot
 from regledger.schema import HISTORY_COLUMNS, KEY, SNAPSHOT_COLUMNS
+from regledger.session import path_exists
 from regledger.sources.store import HistoryStore, publish_plain
 
+REFUSED_SCHEMA = "source string, report_dt date, reason string"
+
 
 @dataclass
 class Load:
@@ -144,10 +147,11 @@ def refuse_partial(loads: list[Load], dump_files: DataFrame, records: DataFrame)
     return loads
 
 
-def order_by_arrival(loads: list[Load], dump_files: DataFrame) -> list[Load]:
+def order_by_arrival(loads: list[Load], dump_files: DataFrame, latest: _dt.date | None = None) -> list[Load]:
     """Take dumps in order of arrival (the latest landing time of their
     files), earlier report date first on ties, and refuse a dump dated on or
-    before the latest one applied before it."""
+    before the latest one applied before it; ``latest`` is the newest date
+    published so far."""
     arrivals = {
         r.report_dt: r.arrival_ts
         for r in dump_files.groupBy("report_dt").agg(F.max("received_ts").alias("arrival_ts")).collect()
@@ -156,7 +160,6 @@ def order_by_arrival(loads: list[Load], dump_files: DataFrame) -> list[Load]:
         ld.arrival_ts = arrivals.get(ld.report_dt)
     far = _dt.datetime.max.replace(tzinfo=None)
     ordered = sorted(loads, key=lambda ld: ((ld.arrival_ts.replace(tzinfo=None) if ld.arrival_ts else far), ld.report_dt))
-    latest = None
     for ld in ordered:
         if ld.refused:
             continue
@@ -221,46 +224,82 @@ def build_history(
     collapse_duplicates: bool = False,
     refuse_partial_dumps: bool = False,
     arrival_order: bool = False,
+    replay: bool = False,
     max_loads: int | None = None,
     key: str = KEY,
 ) -> BuildResult:
     """Fold all snapshots into the history stored under ``base``.
 
     Starts from ``history_import`` (published as version 1) or from an empty
-    history, unless ``base`` already holds published versions, in which case
-    the build resumes after the last published load.  ``max_loads`` bounds
-    the number of loads this call applies.  The opt-in corrections are off
-    by default, which reproduces the plain merge with all its quirks.
+    history, unless ``base`` already holds published versions.  Which dates
+    are published is read from the manifest, and only the others are typed.
+
+    A sound delivery older than the latest published one, late or repaired,
+    is refused with that reason.  With ``replay`` it is taken in instead:
+    the history goes back to how it stood before that date, and all loads
+    from there on are merged again.  Readers see the old history until the
+    last of them is complete.
+
+    ``max_loads`` bounds the number of loads this call applies.  The opt-in
+    corrections are off by default, which reproduces the plain merge with
+    all its quirks.
     """
+    if refuse_partial_dumps and (dump_files is None or records is None):
+        raise ValueError("refusing partial dumps needs dump_files and records")
+    if arrival_order and dump_files is None:
+        raise ValueError("arrival order needs dump_files")
+    if replay and (arrival_order or max_loads is not None):
+        raise ValueError("a replay is in report-date order and complete")
     store = HistoryStore(spark, base)
     run = uuid.uuid4().hex[:12]
-    staged = stage_snapshots(spark, f"{base}/staging/run-{run}", csv_rows, records)
-    extra = None
-    if refuse_partial_dumps and dump_files is not None:
-        extra = [r[0] for r in dump_files.select("report_dt").distinct().collect()]
-    loads = plan_loads(staged, extra)
-    if refuse_partial_dumps:
-        if dump_files is None or records is None:
-            raise ValueError("refusing partial dumps needs dump_files and records")
-        loads = refuse_partial(loads, dump_files, records)
+    line = store.line()
+    published = {e["report_dt"] for e in line if e["report_dt"] is not None}
+    latest = max(published, default=None)
+    given = [df for df in (csv_rows, records, dump_files if refuse_partial_dumps else None) if df is not None]
+    if csv_rows is None and records is None:
+        raise ValueError("no snapshots given")
+    offered = {r[0] for df in given for r in df.select("report_dt").distinct().collect()}
+
+    def planned(dates: set, name: str) -> tuple[DataFrame | None, list[Load]]:
+        if not dates:
+            return None, []
+        of = lambda df: None if df is None else df.where(F.col("report_dt").isin(sorted(dates)))
+        staged = stage_snapshots(spark, f"{base}/staging/run-{run}-{name}", of(csv_rows), of(records))
+        loads = plan_loads(staged, sorted(dates) if refuse_partial_dumps else None)
+        return staged, refuse_partial(loads, of(dump_files), of(records)) if refuse_partial_dumps else loads
+
+    staged, loads = planned(offered - published, "new")
     if arrival_order:
-        if dump_files is None:
-            raise ValueError("arrival order needs dump_files")
-        loads = order_by_arrival(loads, dump_files)
+        loads = order_by_arrival(loads, dump_files, latest)
+    late = [ld for ld in loads if not ld.refused and latest is not None and ld.report_dt < latest]
+    prev = line[-1] if line else None
+    replaying = bool(replay and late)
+    if replaying:
+        start = min(ld.report_dt for ld in late)
+        again = {d for d in published if d >= start}
+        if again - offered:
+            raise ValueError(f"a replay from {start} needs the deliveries of {sorted(again - offered)} too")
+        more, repeated = planned(again, "again")
+        staged = staged.unionByName(more)
+        loads = sorted([*loads, *repeated], key=lambda ld: ld.report_dt)
+        prev = next((e for e in reversed(line) if e["report_dt"] is None or e["report_dt"] < start), None)
+    else:
+        for ld in late:
+            ld.refused = f"dated before the latest published load {latest.isoformat()}; a replay takes it in"
+    if any(ld.refused for ld in loads):
+        refused = [(ld.source, ld.report_dt, ld.refused) for ld in loads if ld.refused]
+        spark.createDataFrame(refused, REFUSED_SCHEMA).coalesce(1).write.parquet(f"{base}/refused/run-{run}")
 
     result = BuildResult(store, loads, staged=staged)
     if collapse_duplicates:
         result.quarantine_path = f"{base}/quarantine/run-{run}"
-    prev = store.latest()
-    if prev is None and history_import is not None:
+    if not line and history_import is not None:
         prev = publish_plain(store, history_import.select(*HISTORY_COLUMNS), None, "import", None)
         result.published.append(prev)
     applied = 0
     for ld in loads:
         if ld.refused:
             continue
-        if prev is not None and prev["report_dt"] is not None and ld.report_dt <= prev["report_dt"]:
-            continue  # published by an earlier run
         if max_loads is not None and applied >= max_loads:
             break
         snapshot = staged.where((F.col("report_dt") == F.lit(ld.report_dt)) & (F.col("source") == ld.source))
@@ -277,12 +316,23 @@ def build_history(
             history, snapshot, ld.report_dt, key, reopen_returning=reopen_returning, held=held, include_closed=False
         )
         tagged = assign_ids(tagged, (prev or {}).get("max_id") or 0)
-        prev = store.publish(tagged, ld.report_dt, ld.source, prev)
+        number = line[-1]["version_no"] + applied + 1 if replaying else None
+        prev = store.publish(tagged, ld.report_dt, ld.source, prev, number, commit=not replaying)
         result.published.append(prev)
         applied += 1
+    if replaying:
+        store.commit(result.published)
     return result
 
 
+def refused_loads(store: HistoryStore) -> DataFrame:
+    """Every delivery that a run on this store refused and no run has taken in since: source, report_dt, reason."""
+    if not path_exists(store.spark, f"{store.base}/refused"):
+        return store.spark.createDataFrame([], REFUSED_SCHEMA)
+    listed = store.spark.read.schema(REFUSED_SCHEMA).parquet(f"{store.base}/refused/*").distinct()
+    return listed.join(store.manifest().select("report_dt"), "report_dt", "left_anti").select("source", "report_dt", "reason")
+
+
 def load_reports(store: HistoryStore) -> DataFrame:
     """Per published load: report_dt, source, removed, changed, added, returned."""
     m = store.manifest().where(F.col("source").isin("csv", "xml"))

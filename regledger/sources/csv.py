@@ -10,6 +10,8 @@ fields, as a bulk load does.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,29 @@ WRITE_OPTIONS = {
 
 
 def snapshot_csv_write(raw: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write the nine text fields as header CSV, replacing anything at ``path``.
+    """Write the nine text fields as header CSV to ``path``.
+
+    The files are written beside ``path`` and take its place only once all
+    are complete: a failed job leaves an earlier delivery as it was.  What
+    was at ``path`` is kept under the same name with ``.replaced-`` and the
+    run's id; remove it when no reader needs it.
 
     With ``partition_by`` (for example ``["report_dt"]``) each report date
     becomes its own folder of part files, every part with its header.
     """
     cols = (partition_by or []) + SNAPSHOT_COLUMNS
-    writer = raw.select(*cols).write.mode("overwrite").options(**WRITE_OPTIONS)
+    writer = raw.select(*cols).write.mode("errorifexists").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    spark, run = raw.sparkSession, uuid.uuid4().hex[:12]
+    where = lambda name: spark._jvm.org.apache.hadoop.fs.Path(name)
+    path = path.rstrip("/")
+    writer.csv(f"{path}.writing-{run}")
+    files = where(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(where(path)) and not files.rename(where(path), where(f"{path}.replaced-{run}")):
+        raise OSError(f"can't set the earlier files at {path} aside")
+    if not files.rename(where(f"{path}.writing-{run}"), where(path)):
+        raise OSError(f"can't move the new files to {path}; they are complete in {path}.writing-{run}")
 
 
 def snapshot_csv_read(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

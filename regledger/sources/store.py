@@ -25,18 +25,19 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regledger.operators.diff import is_open
 from regledger.operators.history import KEPT, TAG, report_counts
 from regledger.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from regledger.session import path_exists
 
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version_no", T.IntegerType()),
+        T.StructField("previous_no", T.IntegerType()),
         T.StructField("path", T.StringType()),
         T.StructField("segments", T.ArrayType(T.StringType())),
         T.StructField("n_closed", T.LongType()),
@@ -67,17 +68,28 @@ class HistoryStore:
         self.spark = spark
         self.base = base.rstrip("/")
 
+    def line(self) -> list[dict]:
+        """Manifest rows of the newest version and those it was built on, oldest first.
+
+        Versions that a replay has replaced are not among them.  There is one
+        row for each load, so they fit on the driver.
+        """
+        if not path_exists(self.spark, f"{self.base}/manifest"):
+            return []
+        rows = {r.version_no: r.asDict() for r in self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.base}/manifest/*").collect()}
+        line, number = [], max(rows, default=None)
+        while number in rows:
+            line.append(rows[number])
+            number = rows[number]["previous_no"]
+        return line[::-1]
+
     def manifest(self) -> DataFrame:
-        """One row per published version (empty when none is)."""
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.base}/manifest/*")
-        except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        """One row per version in the current line (empty when none is published)."""
+        return self.spark.createDataFrame(self.line(), MANIFEST_SCHEMA)
 
     def latest(self) -> dict | None:
         """Manifest row of the newest complete version, or None."""
-        row = self.manifest().orderBy(F.col("version_no").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        return (self.line() or [None])[-1]
 
     def read(self, entry: dict | None = None) -> DataFrame:
         """The history of a version (the latest by default); empty if none."""
@@ -88,7 +100,7 @@ class HistoryStore:
 
     def _load_entries(self) -> list:
         """Manifest rows of the loads (not the import), oldest first, with the previous max id."""
-        rows = sorted(self.manifest().collect(), key=lambda r: r.version_no)
+        rows = [Row(**r) for r in self.line()]
         out, prev_max = [], 0
         for r in rows:
             if r.report_dt is not None:
@@ -161,13 +173,18 @@ class HistoryStore:
         report_dt: _dt.date | None,
         source: str,
         previous: dict | None,
+        version_no: int | None = None,
+        commit: bool = True,
     ) -> dict:
         """Write a merged history (with ids and ``_tag``) as the next version.
 
+        Without ``commit`` the version stays invisible until its manifest row
+        is handed to :meth:`commit`.
+
         Row counts, open rows, the largest id and the load report are
         observed while the data is written, so no extra pass is needed.
         """
-        version_no = (previous["version_no"] if previous else 0) + 1
+        version_no = version_no or (previous["version_no"] if previous else 0) + 1
         path = f"{self.base}/versions/v{version_no:05d}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"publish_{uuid.uuid4().hex}")
         # rows that were closed before this load live in earlier segments
@@ -193,6 +210,7 @@ class HistoryStore:
             segments.append(f"{path}/part=open")
         entry = {
             "version_no": version_no,
+            "previous_no": previous["version_no"] if previous else None,
             "path": path,
             "segments": segments,
             "n_closed": n_closed,
@@ -207,12 +225,15 @@ class HistoryStore:
             "returned": int(m.get("returned") or 0),
             "published_ts": _dt.datetime.now(_dt.timezone.utc),
         }
-        # the manifest row is written last: it is what makes the version visible
-        self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.base}/manifest/v{version_no:05d}-{uuid.uuid4().hex[:12]}"
-        )
+        if commit:
+            self.commit([entry])
         return entry
 
+    def commit(self, entries: list[dict]) -> None:
+        """Make written versions visible, all at once: their manifest rows go into one new file."""
+        rows = self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
+        rows.write.mode("errorifexists").json(f"{self.base}/manifest/v{entries[-1]['version_no']:05d}-{uuid.uuid4().hex[:12]}")
+
 
 def publish_plain(store: HistoryStore, history: DataFrame, report_dt, source: str, previous: dict | None) -> dict:
     """Publish a history that carries no load tags (for example an import)."""

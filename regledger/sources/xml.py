@@ -33,27 +33,20 @@ def _readable(raw: DataFrame, person_name_tag: str) -> DataFrame:
 
 
 def unfinished_files(spark: SparkSession, path: str, encoding: str = "UTF-8", root_tag: str = S.XML_ROOT_TAG) -> DataFrame:
-    """Files under ``path`` whose last non-blank line is not the closing root tag.
+    """Files under ``path`` without a closing root tag.
 
     The XML reader silently drops a record cut off at the end of a file, so
-    completeness is checked separately: the files are read as lines (split
-    and read in parallel like any text), the last line of each file is found
-    by split offset and position, and its bytes are compared with the
-    closing tag encoded in the file's declared encoding.
+    completeness is checked separately.  The files are read as pieces that
+    end with ``>``, split and read in parallel like any text, so a file
+    without line breaks is never one value.  The bytes of each piece are
+    compared with the closing tag in the declared encoding; comments or
+    blanks may follow it.
     """
-    closing = F.lit(bytearray(f"</{root_tag}>".encode(encoding)))
-    lines = (
-        spark.read.text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("pos"),
-            F.rtrim("value").alias("line"),
-        )
-        .where(F.length("line") > 0)
-    )
-    last = lines.groupBy("file_path").agg(F.max_by("line", "pos").alias("last_line"))
-    tail = F.substring(F.col("last_line").cast("binary"), -F.length(closing), F.length(closing))
-    return last.where(tail != closing).select("file_path")
+    closing = F.lit(bytearray(f"</{root_tag}".encode(encoding)))
+    piece = F.rtrim("value").cast("binary")
+    tail = F.substring(piece, -F.length(closing), F.length(closing))
+    pieces = spark.read.option("lineSep", ">").text(path).select(F.col("_metadata.file_path").alias("file_path"), (tail == closing).alias("closes"))
+    return pieces.groupBy("file_path").agg(F.max("closes").alias("closed")).where("NOT closed").select("file_path")
 
 
 def read_xml_records(
@@ -62,16 +55,18 @@ def read_xml_records(
     encoding: str = "UTF-8",
     person_name_tag: str = S.XML_PERSON_NAME_TAG,
     check_complete: bool = True,
+    root_tag: str = S.XML_ROOT_TAG,
 ) -> DataFrame:
     """Read the dump files under ``path`` in one declared encoding.
 
     ``file_nm`` comes from a ``file_nm=`` folder level when the dumps are
     laid out that way, otherwise from the file's own name; a ``report_dt=``
     folder level is kept as the report date.  With ``check_complete`` a
-    file that does not end with its closing root tag fails the read.
+    file without its closing ``root_tag`` fails the read; all such files are
+    named.
     """
     if check_complete:
-        bad = unfinished_files(spark, path, encoding).limit(5).collect()
+        bad = unfinished_files(spark, path, encoding, root_tag).collect()
         if bad:
             raise ValueError("dump files cut off before their end: " + ", ".join(r.file_path for r in bad))
     raw = (

@@ -1,6 +1,9 @@
 """Streaming register load: merge each dump as soon as all its files landed.
 
-Records arrive as files in a landing folder, in any order.  Each
+Records arrive in order of their landing time.  A file has landed once as
+many records as its header declares are held, or once a record of a later
+file has come, or when the input is drained: a file can hold fewer records
+than declared.  Each
 micro-batch is first held in a table partitioned by batch id (a replayed
 batch replaces its own partition, so holding is idempotent).  The batch
 function then merges, in report-date order, every dump whose files have
@@ -21,6 +24,7 @@ from regledger.operators.history import assign_ids, merge_tagged
 from regledger.operators.records import flatten_records
 from regledger.operators.snapshot import typed_snapshot
 from regledger.schema import RECORD_FIELDS, SNAPSHOT_COLUMNS
+from regledger.session import path_exists
 from regledger.sources.store import HistoryStore
 
 LANDED_RECORD_SCHEMA = T.StructType(
@@ -42,19 +46,21 @@ class RegisterStreamLoad:
         self.store = HistoryStore(spark, f"{self.base}/history")
         self.held_path = f"{self.base}/held"
         # the expected files of each dump: one row per file
-        self.dump_files = dump_files.select("file_nm", "report_dt")
+        self.dump_files = dump_files.select("file_nm", "report_dt", "received_ts", "declared_docs")
         self.refused: list = []
 
     def _held(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.held_path)
-        except Exception:
+        if not path_exists(self.spark, self.held_path):
             return self.spark.createDataFrame([], LANDED_RECORD_SCHEMA.add("batch_id", T.LongType()))
+        return self.spark.read.parquet(self.held_path)
 
-    def _complete_dates(self, after) -> list:
+    def _complete_dates(self, after, drained: bool) -> list:
         """Report dates, ascending, ready to merge: all files landed and
         every earlier dump merged (or ready)."""
-        landed = self._held().select("file_nm").distinct().withColumn("landed", F.lit(1))
+        held = self._held().groupBy("file_nm").agg(F.count(F.lit(1)).alias("n"), F.max("received_ts").alias("at"))
+        newest = held.agg(F.max("at")).first()[0]
+        whole = F.lit(drained) | (F.col("n") >= F.col("declared_docs")) | (F.col("received_ts") < F.lit(newest))
+        landed = self.dump_files.join(held, "file_nm").where(whole).select("file_nm", F.lit(1).alias("landed"))
         per_date = (
             self.dump_files.join(landed, "file_nm", "left")
             .groupBy("report_dt")
@@ -82,10 +88,11 @@ class RegisterStreamLoad:
         )
         self.merge_ready()
 
-    def merge_ready(self) -> None:
+    def merge_ready(self, drained: bool = False) -> None:
+        """Merge every dump that is complete; ``drained`` says that no more records will come."""
         prev = self.store.latest()
         after = prev["report_dt"] if prev else None
-        for day in self._complete_dates(after):
+        for day in self._complete_dates(after, drained):
             recs = self._held().where(F.col("report_dt") == F.lit(day))
             typed = typed_snapshot(flatten_records(recs, keep=[]), keep=[])
             if typed.where("bad").limit(1).count():
@@ -96,7 +103,7 @@ class RegisterStreamLoad:
             prev = self.store.publish(tagged, day, "xml", prev)
 
     def run(self, landing: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """Consume all landed files (available-now trigger) and return the history."""
+        """Consume all landed files (available-now trigger), take the input as drained and return the history."""
         stream = (
             self.spark.readStream.schema(LANDED_RECORD_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,4 +116,5 @@ class RegisterStreamLoad:
             .start()
         )
         q.awaitTermination()
+        self.merge_ready(drained=True)
         return self.store.read()
