@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regledger.schema import KEY, OPEN_DATE, SNAPSHOT_COLUMNS
@@ -20,6 +20,11 @@ def is_open() -> F.Column:
     return F.col("effective_to_dt") == F.lit(OPEN_DATE)
 
 
+def is_closed() -> F.Column:
+    """Every version that is not open, one without an end date included."""
+    return F.col("effective_to_dt").isNull() | (F.col("effective_to_dt") != F.lit(OPEN_DATE))
+
+
 def open_versions(history: DataFrame, active_only: bool = False) -> DataFrame:
     """History rows still open (ending 5999-12-31); optionally only flag-1 rows."""
     cond = is_open()
@@ -54,8 +59,24 @@ def new_keys(history: DataFrame, snapshot: DataFrame, key: str = KEY) -> DataFra
 
 
 def rows_for_keys(snapshot: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
-    """Snapshot rows for a key list; n rows and m list entries give n*m rows."""
-    return snapshot.join(keys.select(F.col("pk").alias(key)), key, "inner").select(*snapshot.columns)
+    """Snapshot rows for a key list; n rows and m list entries give n*m rows.
+
+    The list is reduced to a count per key first, so a key repeated on both
+    sides meets a single row in the join.
+    """
+    counted = keys.where(F.col("pk").isNotNull()).groupBy(F.col("pk").alias(key)).agg(F.count(F.lit(1)).alias("_times"))
+    return repeat_rows(snapshot.join(counted, key), "_times").select(*snapshot.columns)
+
+
+def repeat_rows(df: DataFrame, times: str, step: int = 1000) -> DataFrame:
+    """Every row as often as its column ``times`` (1 or more) says.
+
+    Rows are repeated in steps, so none ever carries an array longer than
+    ``step`` or its number of steps.
+    """
+    steps = df.withColumn("_step", F.explode(F.expr(f"sequence(0L, ({times} - 1) div {step})")))
+    left = F.least(F.lit(step), F.col(times) - F.col("_step") * step).cast("int")
+    return steps.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), left))).drop("_step", "_copy")
 
 
 def versions_for_keys(history: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
@@ -117,33 +138,32 @@ def snapshot_diff(snapshots: DataFrame, key: str = KEY, date_col: str = "report_
     ``snapshots`` holds all dumps, told apart by ``date_col``.  A key is
     changed when its sets of distinct nine-column rows differ between the two
     dumps.  Unchanged keys give no row.
+
+    Each distinct row is shuffled once, with the set of dumps that hold it;
+    a row that never changes is a single one from there on.
     """
-    dates = snapshots.select(date_col).distinct()
-    # one row per dump: tiny, so an unpartitioned window over it is cheap
-    nexts = dates.select(
-        F.col(date_col).alias("prev_dt"), F.lead(date_col).over(Window.orderBy(date_col)).alias("next_dt")
-    ).where(F.col("next_dt").isNotNull())
-    rows = snapshots.where(F.col(key).isNotNull()).select(date_col, key, row_struct().alias("r")).distinct()
-    as_prev = (
-        rows.join(F.broadcast(nexts), rows[date_col] == nexts["prev_dt"])
-        .select(F.col("next_dt").alias(date_col), key, "r", F.lit(1).alias("in_prev"), F.lit(0).alias("in_cur"))
+    dumps = snapshots.agg(F.sort_array(F.collect_set(date_col))).scalar()
+    rows = (
+        snapshots.where(F.col(key).isNotNull())
+        .groupBy(key, row_struct().alias("r"))
+        .agg(F.collect_set(date_col).alias("held"))
+        .select(key, "held", dumps.alias("dumps"))
     )
-    first_dt = dates.agg(F.min(date_col).alias("first_dt"))
-    as_cur = (
-        rows.join(F.broadcast(first_dt), rows[date_col] == first_dt["first_dt"], "left_anti")
-        .select(date_col, key, "r", F.lit(0).alias("in_prev"), F.lit(1).alias("in_cur"))
+    step = lambda d, i: F.struct(
+        d.alias("dt"),
+        (i > 0).alias("follows"),
+        F.coalesce(F.array_contains("held", F.get("dumps", i - 1)), F.lit(False)).alias("p"),
+        F.array_contains("held", d).alias("c"),
     )
-    per_row = (
-        as_prev.unionByName(as_cur)
-        .groupBy(date_col, key, "r")
-        .agg(F.max("in_prev").alias("p"), F.max("in_cur").alias("c"))
-    )
-    per_key = per_row.groupBy(date_col, key).agg(
-        F.max("p").alias("any_prev"), F.max("c").alias("any_cur"), F.min(F.col("p") * F.col("c")).alias("all_both")
+    steps = F.filter(F.transform("dumps", step), lambda s: s["follows"] & (s["p"] | s["c"]))
+    per_key = (
+        rows.select(key, F.explode(steps).alias("s"))
+        .groupBy(F.col("s.dt").alias(date_col), key)
+        .agg(F.bool_or("s.p").alias("any_prev"), F.bool_or("s.c").alias("any_cur"), F.bool_and(F.expr("s.p AND s.c")).alias("all_both"))
     )
     change = (
-        F.when(F.col("any_cur") == 0, F.lit("removed"))
-        .when(F.col("any_prev") == 0, F.lit("added"))
-        .when(F.col("all_both") == 0, F.lit("changed"))
+        F.when(~F.col("any_cur"), F.lit("removed"))
+        .when(~F.col("any_prev"), F.lit("added"))
+        .when(~F.col("all_both"), F.lit("changed"))
     )
     return per_key.select(date_col, key, change.alias("change")).where(F.col("change").isNotNull())

@@ -18,11 +18,11 @@ snapshot ``S`` at report date ``D``:
 An entity that left and comes back is neither changed nor new and stays
 closed; snapshot rows without a key are dropped.
 
-Execution: one aggregate per key (ns, nh and the smallest and largest row)
-combines map-side, so a key that holds a large share of all rows costs one
-partial row per input partition.  The open versions and the snapshot rows
-then meet those per-key figures in a single join; closed versions pass
-through without a shuffle.  Spark broadcasts the per-key figures only while
+Execution: one aggregate per key of the snapshot and open rows (counts, the
+smallest and the largest row) combines map-side, so a key that holds a large
+share of all rows costs one partial row per input partition.  The open
+versions and the snapshot rows then meet those per-key figures in a single
+join.  Closed versions pass through; only their distinct keys are looked up.  Spark broadcasts the per-key figures only while
 they stay under the broadcast threshold and otherwise shuffles both sides,
 where adaptive execution splits a partition skewed by a hot key.
 """
@@ -31,11 +31,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regledger.functions.dates import previous_day
-from regledger.operators.diff import is_open, row_struct
+from regledger.operators.diff import is_closed, is_open, repeat_rows, row_struct, rows_for_keys
 from regledger.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, KEY, OPEN_DATE, SNAPSHOT_COLUMNS
 
 # Row tags of a merged history, used for the load report.
@@ -63,36 +63,29 @@ def empty_history(spark) -> DataFrame:
 
 
 def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: DataFrame | None = None) -> DataFrame:
-    """Per non-NULL key: ns (snapshot rows), nh (history rows, open or closed),
-    no (open history rows), whether the snapshot and open rows differ, and
-    whether the key is held back from this load (``held`` lists such keys).
+    """Per non-NULL key of the snapshot or an open row: ns (snapshot rows), no
+    (open history rows), known (whether it has any history row), differs
+    (whether the snapshot and open rows do), and whether the key is held back
+    from this load (``held`` lists such keys).
 
     Only keys present in the snapshot can differ; a key missing from it is
-    removed, whatever its open rows hold, unless it is held.
+    removed, whatever its open rows hold, unless it is held.  Closed versions
+    give their distinct keys alone, which a hash aggregate finds before
+    anything is shuffled; rows are compared among the others.
     """
     s = snapshot.where(F.col(key).isNotNull()).select(
-        key, F.lit(1).alias("s"), F.lit(0).alias("h"), F.lit(0).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
+        key, F.lit(1).alias("s"), F.lit(0).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
     )
     keyed = history.where(F.col(key).isNotNull())
-    # closed versions only count: their scan reads the key and end date alone
-    closed = keyed.where(~is_open()).select(
-        key,
-        F.lit(0).alias("s"),
-        F.lit(1).alias("h"),
-        F.lit(0).alias("o"),
-        F.lit(0).alias("k"),
-        F.lit(None).cast(s.schema["r"].dataType).alias("r"),
-    )
     open_rows = keyed.where(is_open()).select(
-        key, F.lit(0).alias("s"), F.lit(1).alias("h"), F.lit(1).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
+        key, F.lit(0).alias("s"), F.lit(1).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
     )
-    rows = closed.unionByName(open_rows).unionByName(s)
+    rows = open_rows.unionByName(s)
     if held is not None:
         rows = rows.unionByName(
             held.where(F.col(key).isNotNull()).select(
                 key,
                 F.lit(0).alias("s"),
-                F.lit(0).alias("h"),
                 F.lit(0).alias("o"),
                 F.lit(1).alias("k"),
                 F.lit(None).cast(s.schema["r"].dataType).alias("r"),
@@ -100,14 +93,17 @@ def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: Dat
         )
     agg = rows.groupBy(key).agg(
         F.sum("s").alias("ns"),
-        F.sum("h").alias("nh"),
         F.sum("o").alias("no"),
         F.max("k").alias("held"),
         F.min("r").alias("mn"),
         F.max("r").alias("mx"),
     )
+    closed = keyed.where(is_closed()).select(key).distinct().withColumn("closed", F.lit(True))
     differs = (F.col("ns") > 0) & ~F.col("mn").eqNullSafe(F.col("mx"))
-    return agg.select(key, "ns", "nh", "no", (F.col("held") == 1).alias("held"), differs.alias("differs"))
+    known = (F.col("no") > 0) | F.col("closed").isNotNull()
+    return agg.join(closed, key, "left").select(
+        key, "ns", "no", known.alias("known"), (F.col("held") == 1).alias("held"), differs.alias("differs")
+    )
 
 
 def _history_out(cols: dict[str, Column]) -> list[Column]:
@@ -149,13 +145,16 @@ def merge_tagged(
     snapshot = snapshot.select(*SNAPSHOT_COLUMNS)
     stats = key_stats(history, snapshot, key, held)
 
-    # closed versions never change: they skip the join
-    closed = history.where(~is_open()).select(*HISTORY_COLUMNS, F.lit(KEPT).alias(TAG))
+    # closed versions never change, and open ones without a key count as
+    # removed but stay as they are: both skip the join
+    closed = history.where(is_closed()).select(*HISTORY_COLUMNS, F.lit(KEPT).alias(TAG))
+    keyed = F.col(key).isNotNull()
+    nameless = history.where(is_open() & ~keyed).select(*HISTORY_COLUMNS, F.lit(REMOVED).alias(TAG))
 
     # open versions and snapshot rows meet the per-key figures in one join
     from_snapshot = F.col("_s")
-    rows = history.where(is_open()).withColumn("_s", F.lit(False)).unionByName(
-        snapshot.select(
+    rows = history.where(is_open() & keyed).withColumn("_s", F.lit(False)).unionByName(
+        snapshot.where(keyed).select(
             F.lit(None).cast("bigint").alias("id"),
             *SNAPSHOT_COLUMNS,
             F.lit(None).cast("date").alias("effective_from_dt"),
@@ -165,25 +164,24 @@ def merge_tagged(
             F.lit(True).alias("_s"),
         )
     )
-    j = rows.join(stats, key, "left")
-    differs = F.coalesce(F.col("differs"), F.lit(False))
+    j = rows.join(stats, key)
+    differs = F.col("differs")
     active = F.col("is_active_flg") == 1
-    missing = F.col(key).isNull() | F.coalesce((F.col("ns") == 0) & ~F.col("held"), F.lit(True))
-    close_removed = F.col(key).isNotNull() & missing & active
+    missing = (F.col("ns") == 0) & ~F.col("held")
+    close_removed = missing & active
     close_changed = ~missing & differs & active
-    returning = F.lit(reopen_returning) & ~differs & (F.col("nh") > 0) & (F.col("no") == 0)
+    returning = F.lit(reopen_returning) & (F.col("no") == 0)
     tag = (
         F.when(~from_snapshot & missing, F.lit(REMOVED))
         .when(~from_snapshot & close_changed, F.lit(SUPERSEDED))
         .when(~from_snapshot, F.lit(OPEN_KEPT))
-        .when(F.col(key).isNull(), F.lit(None))
         .when(differs, F.lit(CHANGED))
-        .when(F.col("nh") == 0, F.lit(ADDED))
+        .when(~F.col("known"), F.lit(ADDED))
         .when(returning, F.lit(RETURNED))
     )
     j = j.withColumn(TAG, tag).where(F.col(TAG).isNotNull())
     # a new key's row is added once per snapshot row of the key (ns copies)
-    j = j.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.when(F.col(TAG) == ADDED, F.col("ns").cast("int")).otherwise(F.lit(1)))))
+    j = repeat_rows(j.withColumn("_times", F.when(F.col(TAG) == ADDED, F.col("ns")).otherwise(F.lit(1))), "_times")
     new_from = F.when(F.col(TAG) == ADDED, F.col("msp_adding_dt")).otherwise(d)
     out = j.select(
         *_history_out(
@@ -198,7 +196,7 @@ def merge_tagged(
             }
         ),
         TAG,
-    )
+    ).unionByName(nameless)
     return closed.unionByName(out) if include_closed else out
 
 
@@ -238,47 +236,52 @@ def apply_snapshot(
     report_dt: _dt.date | str | Column,
     key: str = KEY,
     base_id: int | Column | None = None,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """The history after merging one full snapshot at ``report_dt``.
 
     Added rows get ids above ``base_id`` (by default the largest id of
-    ``history``, computed by one aggregate over the id column).
+    ``history``, computed by one aggregate over the id column).  ``counts``
+    takes the removed, changed and added rows of the load, ready once the
+    result has been written or counted.
     """
     if base_id is None:
         base_id = F.lit(max_id(history)).cast("bigint")
-    return assign_ids(merge_tagged(history, snapshot, report_dt, key), base_id).select(*HISTORY_COLUMNS)
+    tagged = merge_tagged(history, snapshot, report_dt, key)
+    if counts is not None:
+        tagged = tagged.observe(counts, *report_counts()[:3])
+    return assign_ids(tagged, base_id).select(*HISTORY_COLUMNS)
 
 
 def load_report(history: DataFrame, snapshot: DataFrame, report_dt, key: str = KEY) -> DataFrame:
     """One row: the removed, changed and added rows of one load."""
-    return merge_tagged(history, snapshot, report_dt, key).agg(*report_counts()[:3])
+    return merge_tagged(history, snapshot, report_dt, key, include_closed=False).agg(*report_counts()[:3])
+
+
+def _closable(history: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The open, active versions with a key, which a load can close, and all others."""
+    can = F.coalesce(is_open() & (F.col("is_active_flg") == 1) & F.col(key).isNotNull(), F.lit(False))
+    return history.select(*HISTORY_COLUMNS).where(can), history.select(*HISTORY_COLUMNS).where(~can)
 
 
 def close_removed(history: DataFrame, snapshot: DataFrame, report_dt, key: str = KEY) -> DataFrame:
     """Open, active versions of keys missing from the snapshot end at D - 1; flag kept."""
-    d = _date(report_dt)
     present = snapshot.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_in_s", F.lit(True))
-    h = history.select(*HISTORY_COLUMNS).join(present, key, "left")
-    hit = is_open() & (F.col("is_active_flg") == 1) & F.col(key).isNotNull() & F.col("_in_s").isNull()
-    return h.select(
-        *_history_out({"effective_to_dt": F.when(hit, previous_day(d)).otherwise(F.col("effective_to_dt"))})
-    )
+    rows, others = _closable(history, key)
+    end = F.when(F.col("_in_s").isNull(), previous_day(_date(report_dt))).otherwise(F.col("effective_to_dt"))
+    return rows.join(present, key, "left").select(*_history_out({"effective_to_dt": end})).unionByName(others)
 
 
 def close_superseded(history: DataFrame, changed: DataFrame, report_dt, key: str = KEY) -> DataFrame:
     """Open, active versions of listed keys (``pk``) end at D - 1 with flag 0."""
-    d = _date(report_dt)
     keys = changed.select(F.col("pk").alias(key)).distinct().withColumn("_hit", F.lit(True))
-    h = history.select(*HISTORY_COLUMNS).join(keys, key, "left")
-    hit = is_open() & (F.col("is_active_flg") == 1) & F.col("_hit").isNotNull()
-    return h.select(
-        *_history_out(
-            {
-                "effective_to_dt": F.when(hit, previous_day(d)).otherwise(F.col("effective_to_dt")),
-                "is_active_flg": F.when(hit, F.lit(0).cast("smallint")).otherwise(F.col("is_active_flg")),
-            }
-        )
-    )
+    rows, others = _closable(history, key)
+    hit = F.col("_hit").isNotNull()
+    closed = {
+        "effective_to_dt": F.when(hit, previous_day(_date(report_dt))).otherwise(F.col("effective_to_dt")),
+        "is_active_flg": F.when(hit, F.lit(0).cast("smallint")).otherwise(F.col("is_active_flg")),
+    }
+    return rows.join(keys, key, "left").select(*_history_out(closed)).unionByName(others)
 
 
 def insert_changed(history: DataFrame, snapshot: DataFrame, changed: DataFrame, report_dt, key: str = KEY) -> DataFrame:
@@ -293,7 +296,7 @@ def insert_changed(history: DataFrame, snapshot: DataFrame, changed: DataFrame,
 def insert_new(history: DataFrame, snapshot: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
     """History plus a version from the entry date for each pair of a snapshot
     row and a key-list entry (``pk``) with equal key."""
-    rows = snapshot.select(*SNAPSHOT_COLUMNS).join(new.select(F.col("pk").alias(key)), key, "inner")
+    rows = rows_for_keys(snapshot.select(*SNAPSHOT_COLUMNS), new, key)
     added = rows.select(*_history_out(_new_version(F.col("msp_adding_dt"))))
     return assign_ids(history.select(*HISTORY_COLUMNS).unionByName(added), max_id(history))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regledger.functions import dates
@@ -297,9 +297,12 @@ def insert_new(spark: SparkSession, folder: str, report_dt: _dt.date = FIRST_XML
     return history.insert_new(h, s, diff.new_keys(h, s))
 
 
-def apply_snapshot(spark: SparkSession, folder: str, report_dt: _dt.date = FIRST_XML_LOAD) -> DataFrame:
+def apply_snapshot(
+    spark: SparkSession, folder: str, report_dt: _dt.date = FIRST_XML_LOAD, counts: Observation | None = None
+) -> DataFrame:
+    """The imported history after one dump; ``counts`` takes the removed, changed and added rows."""
     h, s = _h_and_s(spark, folder, report_dt)
-    return history.apply_snapshot(h, s, report_dt)
+    return history.apply_snapshot(h, s, report_dt, counts=counts)
 
 
 def assign_ids(spark: SparkSession, folder: str, report_dt: _dt.date = FIRST_XML_LOAD) -> DataFrame:
@@ -361,6 +364,11 @@ def history_diff_report(spark: SparkSession, folder: str) -> DataFrame:
     return _full_build(spark, folder).store.load_changes()
 
 
+def refused_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery that the full build refused, with its report date and the reason, for repair."""
+    return build.refused_loads(_full_build(spark, folder).store)
+
+
 def load_report_series(spark: SparkSession, folder: str) -> DataFrame:
     """Removed, changed and added rows of every load of the full build."""
     return build.load_reports(_full_build(spark, folder).store).drop("returned")
