@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regledger.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from regledger.session import path_exists
 
 _POINTER = T.StructType([T.StructField("seq", T.LongType()), T.StructField("path", T.StringType())])
 
@@ -26,16 +26,10 @@ class StagingTable:
         self.base = base.rstrip("/")
 
     def _current(self):
-        try:
-            rows = (
-                self.spark.read.schema(_POINTER)
-                .json(f"{self.base}/pointer/*")
-                .orderBy(F.col("seq").desc())
-                .limit(1)
-                .collect()
-            )
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.base}/pointer"):
             return None
+        pointers = self.spark.read.schema(_POINTER).json(f"{self.base}/pointer/*")
+        rows = pointers.orderBy(F.col("seq").desc()).limit(1).collect()
         return rows[0] if rows else None
 
     def read(self) -> DataFrame:
