@@ -52,7 +52,7 @@ class TextEncoder:
     words there are.
     """
 
-    def __init__(self, encode: Encode, remembered: int = 1_000_000):
+    def __init__(self, encode: Encode, remembered: int = 400_000):
         self.encode, self.remembered = encode, remembered
         self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -111,8 +111,9 @@ def tokenizer_encoder(path: str) -> TextEncoder:
         tokenizer.encode_special_tokens = True
 
         def encode(texts: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [array("I", x.ids).tobytes() for x in found]
+            # The library's results are large, so only some are held at once.
+            some = (texts[i : i + 10_000] for i in range(0, len(texts), 10_000))
+            return [array("I", x.ids).tobytes() for part in some for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
         _TOKENIZERS[path] = TextEncoder(encode)
     return _TOKENIZERS[path]
@@ -123,13 +124,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoded(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int | None = None) -> DataFrame:
-    """The packed ids of every row of ``docs``: doc_id, token_ids, part, before.
+def encoded(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int | None = None, code: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+    """The packed ids of every row of ``docs``: doc_id, token_ids, n_tokens, part, before.
 
     ``before`` counts the ids of the rows above it in the same partition,
-    ``part``.  ``end_id`` is appended to each document.  Only the columns
-    doc_id and text are read, so other columns never matter.  A null or
-    empty text has no ids but the end id.
+    ``part``.  ``end_id`` is appended to each document.  ``code`` turns the
+    packed ids into another binary form before they leave the task.  Only
+    the columns doc_id and text are read, so other columns never matter.  A
+    null or empty text has no ids but the end id.
     """
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
 
@@ -141,13 +143,13 @@ def encoded(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int | N
                 if end:
                     ids = _with_end(ids, end)
                 at = text_bytes(ids)[0] // 4
-                columns = [batch.column("doc_id"), ids, pa.repeat(pa.scalar(part, pa.int32()), len(ids)), pa.array(before + at[:-1])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "part", "before"])
+                columns = [batch.column("doc_id"), code(ids) if code else ids, pa.array(np.diff(at)), pa.repeat(pa.scalar(part, pa.int32()), len(ids)), pa.array(before + at[:-1])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "part", "before"])
                 before += int(at[-1])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, token_ids binary, part int, before long")
+    return rows.mapInArrow(run, f"doc_id {kind}, token_ids binary, n_tokens long, part int, before long")
 
 
 def with_offsets(rows: DataFrame) -> DataFrame:

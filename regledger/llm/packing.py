@@ -27,7 +27,7 @@ def pack(docs: DataFrame, path: str, window: int = 2048, end_id: int = 1) -> Dat
     """
     stored = work_dir(docs.sparkSession, "token-stream")
     rows = encoded(docs, lambda: tokenizer_encoder(path), end_id)
-    rows.withColumn("n_tokens", F.octet_length("token_ids") / 4).withColumn("n_tokens", F.col("n_tokens").cast("long")).write.option("compression", "zstd").parquet(stored)
+    rows.write.option("compression", "zstd").parquet(stored)
     placed = with_offsets(docs.sparkSession.read.parquet(stored))
 
     w = F.lit(window).cast("long")

@@ -56,16 +56,13 @@ def pack_ids(column: pa.Array) -> pa.Array:
         if count > 1 and count in COUNTS:
             choice[widest <= 60 // count] = int(np.flatnonzero(COUNTS == count)[0])
     # All blocks take their next word together.
-    place, live, taken = np.zeros(total, np.int64), np.arange(total), []
+    starts, place, live = np.zeros((total, BLOCK), bool), np.zeros(total, np.int64), np.arange(total)
     while len(live):
-        selector = choice[live, place[live]]
-        taken.append((live, place[live], selector))
-        place[live] += COUNTS[selector]
+        starts[live, place[live]] = True
+        place[live] += COUNTS[choice[live, place[live]]]
         live = live[place[live] < size[live]]
-    none = np.zeros(0, np.int64)
-    block, start, selector = map(np.concatenate, zip((none, none, none.astype(np.uint8)), *taken))
-    order = np.lexsort((start, block))
-    block, start, selector = block[order], start[order], selector[order]
+    block, start = np.nonzero(starts)
+    selector = choice[starts]
     words = np.empty(len(selector), np.uint64)
     for code, count in enumerate(COUNTS):
         mine = np.flatnonzero(selector == code)
@@ -127,16 +124,12 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int = 1)
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ids = encoded(ordered, lambda: tokenizer_encoder(path), end_id)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in parts(whole, "token_ids", 4 << 20):
-                n = np.diff(text_bytes(batch.column("token_ids"))[0]) // 4
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), batch.column("before"), pa.array(n), pack_ids(batch.column("token_ids"))], ["doc_id", "part", "before", "n_tokens", "packed"])
+    def code(ids: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([ids], ["ids"])
+        return pa.concat_arrays([pack_ids(x.column("ids")) for x in parts(batch, "ids", 1 << 20)])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    files = ids.select("doc_id", "part", "before", "token_ids").mapInArrow(run, f"doc_id {kind}, part int, before long, n_tokens long, packed binary")
+    files = encoded(ordered, lambda: tokenizer_encoder(path), end_id, code).withColumnRenamed("token_ids", "packed")
     files.write.option("compression", "zstd").parquet(folder)
 
 
