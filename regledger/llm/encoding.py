@@ -12,6 +12,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -43,6 +44,11 @@ for _flag, _bytes in (
 
 Encode = Callable[[list[str]], list[bytes]]
 
+# Latin words after a space.  None holds the mark, and the mark between two of
+# them is a piece and an id of its own, so their ids can be told apart.
+WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+MARK = "\0"
+
 
 class TextEncoder:
     """Encodes text columns through ``encode``, which maps texts to packed ids.
@@ -52,7 +58,7 @@ class TextEncoder:
     words there are.
     """
 
-    def __init__(self, encode: Encode, remembered: int = 400_000):
+    def __init__(self, encode: Encode, remembered: int = 1_000_000):
         self.encode, self.remembered = encode, remembered
         self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -110,10 +116,27 @@ def tokenizer_encoder(path: str) -> TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
-        def encode(texts: list[str]) -> list[bytes]:
+        def ids(texts: list[str]) -> Iterator[bytes]:
             # The library's results are large, so only some are held at once.
-            some = (texts[i : i + 10_000] for i in range(0, len(texts), 10_000))
-            return [array("I", x.ids).tobytes() for part in some for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            for i in range(0, len(texts), 10_000):
+                for x in tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
+                    yield array("I", x.ids).tobytes()
+
+        (mark,) = np.frombuffer(next(ids([MARK])), "<u4")
+
+        def encode(texts: list[str]) -> list[bytes]:
+            """Words go in many to a text, as the library spends about as long on each text as on a word."""
+            words, others = [], []
+            for i, text in enumerate(texts):
+                (words if WORD.fullmatch(text) else others).append(i)
+            out = [b""] * len(texts)
+            found = b"".join(ids([MARK.join([*(texts[i] for i in words[j : j + 50]), ""]) for j in range(0, len(words), 50)]))
+            start = 0
+            for i, end in zip(words, (4 * np.flatnonzero(np.frombuffer(found, "<u4") == mark)).tolist(), strict=True):
+                out[i], start = found[start:end], end + 4
+            for i, single in zip(others, ids([texts[i] for i in others])):
+                out[i] = single
+            return out
 
         _TOKENIZERS[path] = TextEncoder(encode)
     return _TOKENIZERS[path]
@@ -138,7 +161,7 @@ def encoded(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int | N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = encoder(), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in parts(whole, "text"):
+            for batch in parts(whole, "text", 16 << 20):
                 ids = encode(batch.column("text"))
                 if end:
                     ids = _with_end(ids, end)

@@ -106,12 +106,14 @@ def unpack_ids(column: pa.Array, n: np.ndarray) -> pa.Array:
     size = np.minimum(BLOCK, n[row] - inside * BLOCK)
     to = np.cumsum(size) - size
     out = np.zeros(int(size.sum()), "<u4")
+    to, room = to[block] + place, size[block] - place
     for code, c in enumerate(COUNTS):
         mine = np.flatnonzero(selector == code)
+        at, left, value = to[mine], room[mine], word[mine] >> np.uint64(4)
         mask = np.uint64((1 << (60 // c)) - 1)
         for j in range(c):
-            use = mine[place[mine] + j < size[block[mine]]]
-            out[to[block[use]] + place[use] + j] = (word[use] >> np.uint64(4 + j * (60 // c))) & mask
+            use = left > j
+            out[at[use] + j] = (value[use] >> np.uint64(j * (60 // c))) & mask
     return _binary(np.concatenate([[0], np.cumsum(n)]) * 4, out)
 
 
