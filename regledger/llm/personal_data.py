@@ -75,29 +75,30 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.5, least_contexts: i
     """(term) for words that give an entity away, in lower case.
 
     For a word t and an entity e, P(e | t) is estimated as the number of
-    different surroundings in which t stands next to e, over the number of
-    texts with t.  t is revealing if that reaches ``least_share`` for some e,
-    seen in at least ``least_contexts`` surroundings: copies of one text
-    prove nothing.
+    texts in which t stands next to e, over the number of texts with t.  t is
+    revealing if that reaches ``least_share`` for some e, next to which it
+    stands in at least ``least_contexts`` texts.  Copies of a text count as
+    one on both sides: they neither prove nor hide anything.
     """
-    rows = _cut(docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    rows = _cut(texts)
     # A word that the cut goes through is left out.
     before = lambda x: F.when(F.length(x) > NEAR, F.regexp_replace(F.right(x, F.lit(NEAR)), "^\\p{L}+", "")).otherwise(x)
     after = lambda x: F.when(F.length(x) > NEAR, F.regexp_replace(F.left(x, F.lit(NEAR)), "\\p{L}+$", "")).otherwise(x)
     near = lambda b, i: F.concat_ws(" ", before(F.get(b, i)), after(F.get(b, i + 1)))
     entity = lambda kind: lambda x, i: F.struct(F.lower(x).alias("entity"), F.lower(near(f"{kind}_between", i)).alias("near"), VALID[kind](x).alias("valid"))
     every = F.concat(*[F.coalesce(F.transform(f"{kind}_found", entity(kind)), F.array()) for kind in PATTERNS])
-    seen = rows.select(F.explode(every).alias("x")).where("x.valid").select("x.entity", "x.near").distinct()
-    terms = seen.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(WORD), F.lit(0)))).alias("term"))
+    seen = rows.select("text_key", F.explode(every).alias("x")).where("x.valid").select("text_key", "x.entity", "x.near")
+    terms = seen.select("text_key", "entity", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(WORD), F.lit(0)))).alias("term")).distinct()
     folder = work_dir(docs.sparkSession, "terms")
     terms.groupBy("entity", "term").agg(F.count("*").alias("n")).where(F.col("n") >= least_contexts).groupBy("term").agg(F.max("n").alias("together")).write.parquet(folder)
     # Read back, the table has a known size: Spark broadcasts it only if it is small.
     likely = docs.sparkSession.read.parquet(folder)
     if likely.isEmpty():
         return likely.select("term")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    texts = words.join(likely, "term").groupBy("term").agg(F.count("*").alias("texts"), F.first("together").alias("together"))
-    return texts.where(F.col("together") >= least_share * F.col("texts")).select("term")
+    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    counts = words.join(likely, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"), F.first("together").alias("together"))
+    return counts.where(F.col("together") >= least_share * F.col("texts")).select("term")
 
 
 def find_personal(docs: DataFrame) -> DataFrame:

@@ -56,6 +56,15 @@ def test_words_that_give_an_address_away(spark):
     assert got[14] == "Quux is at [email]" and got[5] == texts[5]
 
 
+def test_copies_hide_no_word_that_gives_an_address_away(spark):
+    # Made-up names: one in a text with many copies, one in a signature that is the same in every text.
+    texts = [f"{x} Zorblatt wrote from zor@example.org about {x}" for x in ("rain", "snow", "wind", "hail")] + ["rain Zorblatt wrote from zor@example.org about rain"] * 9
+    sign = "With the very best regards from all of us at the old mill, yours truly, Quuxley, quux@example.org, at the office by the river on every day of the week but Sunday"
+    texts += [f"{x} {sign} {x}" for x in ("one", "two", "three", "four")] + [f"{x} wrote from about" for x in "abcdefghi"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {"zorblatt", "quuxley"} <= {r.term for r in personal_data.revealing_terms(docs).collect()}
+
+
 def test_digests(spark, sf001):
     text = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for r in personal_data.personal_spans(spark, sf001).collect():
