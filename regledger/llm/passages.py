@@ -1,10 +1,13 @@
 """Remove passages that repeat across documents, small changes included.
 
-* Seeds: of every 12 neighbouring runs of six words the one with the lowest
-  hash, so any 17 words that two texts share hold a common seed.
+* Seeds: every run of five words.  They are dealt out by hash, packed many to
+  a row, and only those in several documents become rows of their own.
 * Each seed leads to its first occurrence, the one in the smallest doc_id.  A
   seed found in a third of all texts thus gives one match for each, not a
   pair for every two.
+* Where the seeds of a long run lead to different places, no single one of
+  these need hold it all, so the run as a whole leads to its own first
+  occurrence as well.
 * Matches with one document are chained: both positions must rise, gaps cost,
   and a Fenwick tree holds the best chain up to each position.
 * The words along a chain are aligned with those of the other text.  That
@@ -22,22 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regledger.llm.arrays import hash_words, lower_ascii, parts, shingles, text_bytes, words
+from regledger.llm.arrays import hash_words, lower_ascii, mix, parts, shingles, text_bytes, words
 from regledger.session import work_dir
 
-SEED, WINDOW = 6, 12
+SEED = 5
 GAP_COST = 0.05  # for each word skipped on either side
-MARGIN = 2 * (SEED + WINDOW)  # how far a passage can go on beyond its last seed
+MARGIN = 36  # how far a passage can go on beyond its last seed
 
 
-def _sliding(x: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
-    """The best of every ``n`` neighbours, at the place of the first."""
-    width = 1
-    while width < n:
-        step = min(width, n - width)
-        x = best(x[: len(x) - step], x[step:])
-        width += step
-    return x
+BUCKET_BITS = 12
+CHAIN = "doc long, source long, xs array<int>, ys array<int>"
 
 
 def text_seeds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,16 +42,45 @@ def text_seeds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets, raw = text_bytes(column)
     starts, ends, first = words(offsets, raw)
     hashes, at = shingles(hash_words(lower_ascii(raw), starts, ends), first, SEED)
-    if len(hashes) < WINDOW:
-        none = np.zeros(0, np.int64)
-        return none, none, none
-    low = _sliding(hashes, WINDOW, np.minimum)
-    # Windows that reach into the next text count for nothing.
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
-    low[row[: len(low)] != row[WINDOW - 1 :]] = 0
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    chosen = np.flatnonzero(hashes == _sliding(np.concatenate([edge, low, edge]), WINDOW, np.maximum))
-    return row[chosen], chosen - at[row[chosen]], hashes[chosen].view(np.int64)
+    whole = np.diff(first)[row] >= SEED
+    return row[whole], (np.arange(len(row)) - at[row])[whole], hashes[whole].view(np.int64)
+
+
+def pack_seeds(seed: np.ndarray, doc: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket of hashes: the low 48 bits, document and place of its seeds, byte by byte, which compresses well."""
+    bucket = (seed.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    cells = np.empty((len(seed), 18), np.uint8)
+    cells[:, :6] = seed[order].view(np.uint8).reshape(-1, 8)[:, :6]
+    cells[:, 6:14] = doc[order].astype(np.int64).view(np.uint8).reshape(-1, 8)
+    cells[:, 14:] = x[order].astype(np.int32).view(np.uint8).reshape(-1, 4)
+    found, at = np.unique(bucket[order], return_index=True)
+    packed = [cells[a:b].T.tobytes() for a, b in zip(at, [*at[1:], len(seed)])]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "seeds"])
+
+
+def unpack_seeds(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and place of all seeds in rows of one bucket."""
+    cells = np.concatenate([np.frombuffer(c.as_py(), np.uint8).reshape(18, -1) for c in packed], axis=1)
+    seed = np.zeros((cells.shape[1], 8), np.uint8)
+    seed[:, :6] = cells[:6].T
+    doc, x = np.ascontiguousarray(cells[6:14].T), np.ascontiguousarray(cells[14:].T)
+    return seed.view(np.int64).ravel(), doc.view(np.int64).ravel(), x.view(np.int32).ravel()
+
+
+def first_places(seed: np.ndarray, doc: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every seed in several documents: document, the first one with it, and the places in both."""
+    order = np.argsort(seed)
+    same = np.diff(seed[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    order = order[np.lexsort((x[order], doc[order], seed[order]))]
+    seed, doc, x = seed[order], doc[order], x[order]
+    start = np.flatnonzero(np.diff(seed, prepend=seed[:1] - 1))
+    size = np.diff(np.append(start, len(seed)))
+    first = np.repeat(start, size)
+    shared = np.repeat(doc[start + size - 1] > doc[start], size)
+    return doc[shared], doc[first][shared], x[shared], x[first][shared]
 
 
 def best_chains(x: np.ndarray, y: np.ndarray, least: float = 2 * SEED) -> list[list[int]]:
@@ -105,21 +131,18 @@ def align(a: np.ndarray, b: np.ndarray, xs: list[int], ys: list[int], alike: flo
 
     Words between two matches are paired from both sides.  A longer run of
     unlike words ends a stretch; a stretch counts if enough of its words are
-    alike.  At its ends it goes on over equal words, and over a single unlike
-    one if four equal ones follow.
+    alike.  At its ends it goes on to where the equal words gained exceed the
+    unlike ones the most.
     """
     stretches, x0, x, y, same = [], xs[0], xs[0], ys[0], 0
 
     def reach(x: int, y: int, step: int) -> tuple[int, int]:
-        far, found = x, 0
-        while 0 <= x < len(a) and 0 <= y < len(b):
-            if a[x] == b[y]:
-                found, far = found + 1, x + step
-            else:
-                ahead = [(x + step * i, y + step * i) for i in range(1, 5)]
-                if not all(0 <= p < len(a) and 0 <= q < len(b) and a[p] == b[q] for p, q in ahead):
-                    break
-            x, y = x + step, y + step
+        far, found, equal, score, best = x, 0, 0, 0, 0
+        while 0 <= x < len(a) and 0 <= y < len(b) and score > best - SEED:
+            same_word = a[x] == b[y]
+            equal, score, x, y = equal + same_word, score + (1 if same_word else -1), x + step, y + step
+            if score > best:
+                far, found, best = x, equal, score
         return far, found
 
     def finish() -> None:
@@ -166,32 +189,92 @@ def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield kept
 
 
-def find_chains(docs: DataFrame) -> DataFrame:
+def long_runs(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, document and place of every run of ``n`` neighbouring seeds that don't all lead to one stretch.
+
+    Equal seeds lead to the same place, so equal runs have equal keys.
+    """
+    order = np.lexsort((x, doc))
+    order = order[np.append(True, (np.diff(doc[order]) != 0) | (np.diff(x[order]) != 0))[: len(order)]]
+    doc, source, x, y = doc[order], source[order], x[order], y[order]
+    if len(doc) < n:
+        return np.zeros(0, np.int64), doc[:0], x[:0]
+    turns = np.cumsum(np.append(0, (np.diff(source) != 0) | (np.diff(y) != 1)))
+    last = slice(n - 1, None)
+    at = np.flatnonzero((doc[last] == doc[: len(doc) - n + 1]) & (x[last] - x[: len(x) - n + 1] == n - 1) & (turns[last] != turns[: len(x) - n + 1]))
+    place = mix(mix(source.view(np.uint64)) + y.astype(np.uint64))
+    key = np.zeros(len(at), np.uint64)
+    for i in range(n):
+        key = mix(key + place[at + i])
+    return key.view(np.int64), doc[at], x[at]
+
+
+def chain_rows(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple]:
+    """The chains among matches, for each document and source."""
+    order = np.lexsort((y, x, source, doc))
+    doc, source, x, y = doc[order], source[order], x[order], y[order]
+    pair = np.append(True, (np.diff(doc) != 0) | (np.diff(source) != 0))[: len(doc)]
+    new = ~np.append(False, ~pair[1:] & (np.diff(x) == 0) & (np.diff(y) == 0))[: len(doc)]
+    doc, source, x, y = doc[new], source[new], x[new], y[new]
+    pair = np.append(True, (np.diff(doc) != 0) | (np.diff(source) != 0))[: len(doc)]
+    # Of matches side by side, some that leave no word out are enough.
+    start = pair | np.append(True, (np.diff(x) != 1) | (np.diff(y) != 1))[: len(doc)]
+    place = np.arange(len(doc)) - np.flatnonzero(start)[np.cumsum(start) - 1]
+    some = (place % SEED == 0) | np.append(start[1:], True)[: len(doc)]
+    doc, source, x, y = doc[some], source[some], x[some], y[some]
+    cut = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(source) != 0))[: len(doc)])
+    end = np.append(cut[1:], len(doc))[: len(cut)]
+    far = x[end - 1] - x[cut] >= SEED
+    return [(doc[a], source[a], x[a:b][c], y[a:b][c]) for a, b in zip(cut[far], end[far]) for c in best_chains(x[a:b], y[a:b])]
+
+
+def _chain_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+    return pa.RecordBatch.from_arrays([pa.array(list(v), t) for v, t in zip(zip(*rows) if rows else ((),) * 4, kinds)], ["doc", "source", "xs", "ys"])
+
+
+def find_chains(docs: DataFrame, folder: str, least_words: int) -> DataFrame:
     """Chains of seeds that a document shares with the ones where they come first: doc, source, xs, ys (word positions)."""
+    n = max(1, least_words - SEED + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in parts(whole, "text"):
                 row, x, seed = text_seeds(batch.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(seed), batch.column("doc_id").take(pa.array(row)), pa.array(x.astype(np.int32))], ["seed", "doc", "x"])
+                yield pack_seeds(seed, batch.column("doc_id").to_numpy()[row], x)
 
-    seeds = docs.select("doc_id", "text").mapInArrow(run, "seed long, doc long, x int")
-    first = seeds.groupBy("seed").agg(F.min("doc").alias("source"), F.min_by("x", "doc").alias("y"), F.max("doc").alias("last")).where("last > source").drop("last")
-    matches = seeds.join(first, "seed").where("doc <> source").select("doc", "source", "x", "y")
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _by_key(batches, "bucket"):
+            cut = np.unique(group.column("bucket").to_numpy(), return_index=True)[1]
+            for a, b in zip(cut, [*cut[1:], len(group)]):
+                found = first_places(*unpack_seeds(group.column("seeds").slice(a, b - a)))
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["doc", "source", "x", "y"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chains, and in rows without a source the keys of long runs (as ``keys``) with their places (as ``xs``)."""
+        for group in _by_key(batches, "doc"):
+            doc, source, x, y = (group.column(c).to_numpy() for c in ("doc", "source", "x", "y"))
+            other = doc != source
+            chains = _chain_batch(chain_rows(doc[other], source[other], x[other], y[other]))
+            yield chains.append_column("keys", pa.nulls(len(chains), pa.list_(pa.int64())))
+            key, of, at = long_runs(doc, source, x, y, n)
+            ids, cut = np.unique(of, return_index=True)
+            cut = pa.array(np.append(cut, len(of)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(cut, pa.array(v)) for v in (at.astype(np.int32), key)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), lists[0], pa.nulls(len(ids), pa.list_(pa.int32())), lists[1]], ["doc", "source", "xs", "ys", "keys"])
+
+    def chain_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _by_key(batches, "doc"):
             doc, source, x, y = (group.column(c).to_numpy() for c in ("doc", "source", "x", "y"))
-            cut = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])))
-            out = []
-            for a, b in zip(cut, np.append(cut[1:], len(doc))):
-                for c in best_chains(x[a:b], y[a:b]) if b - a > 1 else ():
-                    out.append((doc[a], source[a], x[a:b][c], y[a:b][c]))
-            columns = zip(*out) if out else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(list(v), t) for v, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))], ["doc", "source", "xs", "ys"])
+            inside = np.unique(np.append(np.arange(0, n, SEED), n - 1)).astype(np.int32)
+            spread = lambda v: (v[:, None] + inside).ravel()
+            yield _chain_batch(chain_rows(np.repeat(doc, len(inside)), np.repeat(source, len(inside)), spread(x), spread(y)))
 
-    ordered = matches.repartition("doc").sortWithinPartitions("doc", "source", "x", "y")
-    return ordered.mapInArrow(chain, "doc long, source long, xs array<int>, ys array<int>")
+    packed = docs.select("doc_id", "text").mapInArrow(run, "bucket int, seeds binary")
+    matches = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "doc long, source long, x int, y int")
+    matches.repartition("doc").sortWithinPartitions("doc").mapInArrow(chain, f"{CHAIN}, keys array<long>").write.parquet(f"{folder}/seeds")
+    found = docs.sparkSession.read.parquet(f"{folder}/seeds")
+    return found.where("source IS NOT NULL").drop("keys")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -214,7 +297,7 @@ def remove_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     if "removed" in docs.columns:
         raise ValueError("docs already has a column named removed")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    find_chains(texts.where("doc_id IS NOT NULL")).write.parquet(f"{folder}/chains")
+    find_chains(texts.where("doc_id IS NOT NULL"), folder, least_words).write.parquet(f"{folder}/chains")
     chains = spark.read.parquet(f"{folder}/chains")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,10 +6,10 @@ import pyarrow as pa
 from regledger.llm import passages
 
 
-def test_any_seventeen_shared_words_hold_a_seed():
+def test_any_five_shared_words_hold_a_seed():
     rng = np.random.default_rng(8)
     vocabulary = [f"w{i}" for i in range(500)]
-    shared = rng.choice(vocabulary, 17).tolist()
+    shared = rng.choice(vocabulary, 5).tolist()
     texts = [" ".join([*rng.choice(vocabulary, n), *shared, *rng.choice(vocabulary, m)]) for n, m in rng.integers(0, 40, (60, 2))]
     row, _, seed = passages.text_seeds(pa.array([None, "", "a b", *texts]))
     sets = [set(seed[row == i].tolist()) for i in range(3, len(texts) + 3)]
@@ -72,6 +72,24 @@ def test_planted_passages_stay_once(spark):
     assert passages.remove_passages(docs.limit(0)).count() == 0
 
 
+def test_changed_passages_are_found(spark):
+    rng = np.random.default_rng(11)
+    word = lambda n: [f"w{i}" for i in rng.integers(0, 50000, n)]
+    rows = []
+    for i in range(200):
+        n = 54 + i % 7
+        passage = word(n)
+        changed = list(passage)
+        # 10 to 20 % changed, the first and last words aside, so that its length stays over the least.
+        for p in rng.choice(np.arange(2, n - 2), int(n * (0.1 + 0.1 * rng.random())), replace=False):
+            changed[p] = word(1)[0]
+        rows += [(i, " ".join(word(30) + passage + word(30))), (1000 + i, " ".join(word(30) + changed + word(30)))]
+    got = {r.doc_id: r.removed for r in passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(200))
+    found = sum(bool(got[1000 + i]) for i in range(200))
+    assert found >= 190, found
+
+
 def test_stored_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
