@@ -274,7 +274,13 @@ def find_chains(docs: DataFrame, folder: str, least_words: int) -> DataFrame:
     matches = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "doc long, source long, x int, y int")
     matches.repartition("doc").sortWithinPartitions("doc").mapInArrow(chain, f"{CHAIN}, keys array<long>").write.parquet(f"{folder}/seeds")
     found = docs.sparkSession.read.parquet(f"{folder}/seeds")
-    return found.where("source IS NOT NULL").drop("keys")
+    runs = found.where("source IS NULL").select("doc", F.explode(F.arrays_zip("keys", "xs")).alias("run")).select("doc", F.col("run.keys").alias("key"), F.col("run.xs").alias("x"))
+    first = runs.groupBy("key", "doc").agg(F.min("x").alias("x")).groupBy("key").agg(F.min("doc").alias("source"), F.min_by("x", "doc").alias("y"), F.max("doc").alias("last"))
+    first.where("last > source").drop("last").write.parquet(f"{folder}/runs")
+    # Read back, the table leaves Spark free to split the many rows of a common run.
+    first = docs.sparkSession.read.parquet(f"{folder}/runs")
+    whole = runs.join(first, "key").where("doc <> source").select("doc", "source", "x", "y")
+    return found.where("source IS NOT NULL").drop("keys").unionByName(whole.repartition("doc").sortWithinPartitions("doc").mapInArrow(chain_long, CHAIN))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -90,6 +90,20 @@ def test_changed_passages_are_found(spark):
     assert found >= 190, found
 
 
+def test_shorter_early_parts_hide_no_full_copy(spark):
+    rng = np.random.default_rng(12)
+    word = lambda n: [f"w{i}" for i in rng.integers(0, 50000, n)]
+    rows, full = [], []
+    for i in range(0, 400, 10):
+        passage, a, b = word(50 + i // 10 % 12), word(20), word(20)
+        part = passage[:45] if i % 20 else passage[-49:]
+        rows += [(i, " ".join(word(20) + part + word(20))), (i + 1, " ".join(word(20) + passage + word(20))), (i + 2, " ".join(a + passage + b))]
+        full.append((i + 2, " ".join(a + b)))
+    got = {r.doc_id: r for r in passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(i, got[i].text) for i, _ in full] == full
+    assert not any(r.removed for i, r in got.items() if i % 10 < 2)
+
+
 def test_stored_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
