@@ -40,11 +40,11 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "gone", "main", "hash", "n", "first")
+    __slots__ = ("tag", "gone", "main", "names", "first", "end", "beside", "holds_main")
 
-    def __init__(self, tag: str, gone: bool, main: bool, names: str, first: int):
-        self.tag, self.gone, self.main, self.first = tag, gone, main, first
-        self.hash, self.n = blake2b(f"{tag} {names}".encode(), digest_size=8), 0
+    def __init__(self, tag: str, gone: bool, main: bool, names: str, first: int, beside: bool = False):
+        self.tag, self.gone, self.main, self.names, self.first, self.end = tag, gone, main, names, first, first
+        self.beside, self.holds_main = beside, False
 
 
 def read_page(html: str) -> tuple[list[str], list[list[int]]]:
@@ -53,9 +53,13 @@ def read_page(html: str) -> tuple[list[str], list[list[int]]]:
     Of a page with an article or main element only the blocks inside it are
     returned.  Within it, paragraphs, headings and list items are content
     even if a site repeats them, so only larger elements have hashes.
+
+    An element named as a part beside the article goes, unless the article or
+    main element or most of the page's text is in it: then the name describes
+    the layout, as in "has-sidebar".
     """
     blocks: list[tuple[str, bool]] = []
-    around: list[list[int]] = []
+    closed: list[_Element] = []
     stack = [_Element("", False, False, "", 0)]
     piece: list[str] = []
 
@@ -64,21 +68,15 @@ def read_page(html: str) -> tuple[list[str], list[list[int]]]:
         piece.clear()
         if text and not stack[-1].gone:
             blocks.append((text, stack[-1].main))
-            around.append([])
-            for e in stack:
-                e.hash.update(text.encode())
-                e.n += 1
 
     def close() -> None:
         e = stack[-1]
         if e.tag not in INLINE:
             flush()
         stack.pop()
-        small = e.tag in INLINE or e.tag in ("html", "body", "article", "main") or (e.main and not re.fullmatch("div|section|table|ul|ol|dl|header|figure", e.tag))
-        if e.n and not e.gone and not small:
-            key = int.from_bytes(e.hash.digest(), "little", signed=True)
-            for i in range(e.first, len(blocks)):
-                around[i].append(key)
+        e.end = len(blocks)
+        if e.end > e.first and not e.gone:
+            closed.append(e)
 
     def text_to(end: int) -> None:
         if end > at and not stack[-1].gone:
@@ -114,20 +112,39 @@ def read_page(html: str) -> tuple[list[str], list[list[int]]]:
         main = stack[-1].main or tag in ("article", "main")
         beside = tag not in ("html", "body", "article", "main") and not BESIDE.isdisjoint(re.split(r"[^a-z]+", names))
         comment = tag == "article" and not {"comment", "comments", "reply"}.isdisjoint(re.split(r"[^a-z]+", names))
-        gone = stack[-1].gone or tag in NO_CONTENT or beside or comment or (tag == "header" and not stack[-1].main) or bool(m[3] and HIDDEN.search(m[3]))
+        gone = stack[-1].gone or tag in NO_CONTENT or (beside and tag in INLINE) or comment or (tag == "header" and not stack[-1].main) or bool(m[3] and HIDDEN.search(m[3]))
         if m[3].rstrip().endswith("/") and tag in ("svg", "path"):
             continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>|\Z", re.I).search(html, at)
             at = end.end()
             continue
-        stack.append(_Element(tag, gone, main, names, len(blocks)))
+        if main and not stack[-1].main and not gone:
+            for e in stack:
+                e.holds_main = True
+        stack.append(_Element(tag, gone, main, names, len(blocks), beside))
     text_to(len(html))
     while len(stack) > 1:
         close()
     flush()
-    inside = any(main for _, main in blocks)
-    keep = [i for i, (_, main) in enumerate(blocks) if main or not inside]
+    size = [len(text) for text, _ in blocks]
+    left = [True] * len(blocks)
+    for e in closed:
+        if e.beside and not e.holds_main and 2 * sum(size[e.first : e.end]) <= sum(size):
+            left[e.first : e.end] = [False] * (e.end - e.first)
+    around: list[list[int]] = [[] for _ in blocks]
+    for e in closed:
+        small = e.tag in INLINE or e.tag in ("html", "body", "article", "main") or (e.main and not re.fullmatch("div|section|table|ul|ol|dl|header|figure", e.tag))
+        held = [] if small else [i for i in range(e.first, e.end) if left[i]]
+        if held:
+            subtree = blake2b(f"{e.tag} {e.names}".encode(), digest_size=8)
+            for i in held:
+                subtree.update(blocks[i][0].encode())
+            key = int.from_bytes(subtree.digest(), "little", signed=True)
+            for i in held:
+                around[i].append(key)
+    inside = any(main for (_, main), stays in zip(blocks, left) if stays)
+    keep = [i for i, (_, main) in enumerate(blocks) if left[i] and (main or not inside)]
     return [blocks[i][0] for i in keep], [around[i] for i in keep]
 
 

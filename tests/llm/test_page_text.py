@@ -19,6 +19,14 @@ def test_parts_beside_the_article_go():
     assert text(page) == "Title & more\nOne bold word here\nTwo\nlines <b> © 5 > 3\na\nb\nx\ny"
 
 
+def test_layout_names_empty_no_page():
+    article = "<article><p>The story</p></article>"
+    for names in ("class='page has-sidebar'", "class='with-header'", "id='search-page'"):
+        assert text(f"<div {names}>{article}<div class='sidebar'>More</div></div>") == "The story"
+        assert text(f"<div {names}><p>A long story without an article</p><div class='menu'>Home</div></div>") == "A long story without an article"
+        assert text(f"<main><div {names}><p>A long story</p><div class='share'>Share</div></div></main>") == "A long story"
+
+
 def test_odd_pages():
     for page in ("", "<", "<p", "<!-- open", "<script>never closed", "</p></div>", "<nav>only</nav>", "<!---->"):
         assert text(page) in ("", "<")
