@@ -47,6 +47,13 @@ def test_what_a_host_repeats_is_removed(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda x: f"<body><div class='top'>Acme</div><div class='text'><p>Story {x}</p><p>The end of {x}.</p></div></body>"
+    rows = [(i, f"https://a.example.com/{i}", page(min(i, 10))) for i in range(30)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {min(i, 10)}\nThe end of {min(i, 10)}." for i in range(30)}
+
+
 def test_stored_pages(spark, sf001, odd):
     for folder in (sf001, odd):
         want = {}
