@@ -148,15 +148,16 @@ def read_page(html: str) -> tuple[list[str], list[list[int]]]:
     return [blocks[i][0] for i in keep], [around[i] for i in keep]
 
 
-def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """page_id, url and text, the main text of every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by line breaks; the text is empty if nothing is left or
-    html is null.  A subtree on ``least_pages`` pages of its host or more,
-    and on ``least_share`` of them, is template.  Pages with the same blocks
-    count as one: copies of a page don't make its content a template.  The
-    host is taken from the url; pages without one are a host of their own.
-    Repeated rows are kept.
+    html is null.  A subtree is template if it is on ``least_pages`` pages of
+    its host or more, and on no fewer than the square root of their number:
+    on a large host a small share is enough, but chance repeats are not.
+    Pages with the same blocks count as one: copies of a page don't make its
+    content a template.  The host is taken from the url; pages without one
+    are a host of their own.  Repeated rows are kept.
     """
     spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "page-text")
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -179,7 +180,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     subtrees = read.select("row", "host", "page", F.explode(F.array_distinct(F.flatten("around"))).alias("subtree"))
     of_host = read.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     often = subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    template = often.join(of_host, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "subtree")
+    template = often.join(of_host, "host").where(F.col("n") * F.col("n") >= F.col("pages")).select("host", "subtree")
     own = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     kept = F.filter("blocks", lambda x, i: F.col("template").isNull() | ~F.arrays_overlap(F.get("around", i), F.col("template")))
     return read.join(own, "row", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))

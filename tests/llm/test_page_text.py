@@ -54,6 +54,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: f"Story {min(i, 10)}\nThe end of {min(i, 10)}." for i in range(30)}
 
 
+def test_a_part_of_a_large_host_has_its_own_template(spark):
+    page = lambda i: f"<body><div class='text'><p>Story {i}</p></div>{'<div>News of the section</div>' if i % 8 == 0 else ''}{'<p>Thanks.</p>' if i % 100 == 1 else ''}</body>"
+    pages = spark.createDataFrame([(i, f"https://a.example.com/{i}", page(i)) for i in range(800)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got == {i: f"Story {i}" + "\nThanks." * (i % 100 == 1) for i in range(800)}
+
+
 def test_stored_pages(spark, sf001, odd):
     for folder in (sf001, odd):
         want = {}
