@@ -36,8 +36,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     inner = F.regexp_replace(text, f"^{WHITE}+", "")
-    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), inner.alias("text"))
-    split = F.split("text", f"{WHITE}+")
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text.alias("text"))
+    split = F.split(inner, f"{WHITE}+")
     # White space at the end leaves one empty last piece.
     rows = rows.withColumn("words", split).withColumn("n", F.size("words") - F.when(F.element_at("words", -1) == "", 1).otherwise(0))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))

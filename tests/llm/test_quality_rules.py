@@ -21,7 +21,7 @@ def plain(text):
 
 # Made up for the test.
 TEXTS = [None, "", " ", "\n\n", "a", " a b ", "a b c", "a b c a b c", "x x x x x x", "a b c\x0b d\x0ce\r\nf", "l one\nl one\n l one\n\n\nl one\n", " a b　c d",
-    "é ß 👍 é ß 👍 # <b> $5 | 100% *&*", "A B C D e f g A B C D", " ".join(map(str, range(3000))) + " 7 8 9 10 11", "w " * 5000, "same", "same"]
+    "é ß 👍 é ß 👍 # <b> $5 | 100% *&*", "A B C D e f g A B C D", " ".join(map(str, range(3000))) + " 7 8 9 10 11", "w " * 5000, "same", "same", " a b\nc\n a b", " a\na"]
 
 
 def test_measures_equal_a_plain_count(spark, sf001, odd):
