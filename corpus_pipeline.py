@@ -34,7 +34,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that an earlier document has already."""
-    return _recounted(passages.remove_passages(docs).drop("removed"))
+    return _recounted(passages.remove_passages(docs, added=None))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -289,19 +289,19 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return hash_words(lower_ascii(raw), starts, ends), first, starts - np.repeat(offsets[:-1], np.diff(first)), ends - np.repeat(offsets[:-1], np.diff(first))
 
 
-def remove_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def remove_passages(docs: DataFrame, least_words: int = 50, added: str | None = "removed") -> DataFrame:
     """All rows and columns of ``docs``, repeated passages cut out of ``text``, and ``removed``.
 
     ``removed`` lists the passages cut, as (start, end) in words of the text
-    given.  A passage counts from ``least_words`` words on if four fifths of
+    given; ``added`` is its name, None leaves it out.  A passage counts from ``least_words`` words on if four fifths of
     them are found, in order, in documents with smaller ids; upper and lower
     case are alike.  A null text, a null doc_id and texts of fewer words stay
     as they are, and so does every text without such a passage.  Repetition
     within one document is left alone.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "passages")
-    if "removed" in docs.columns:
-        raise ValueError("docs already has a column named removed")
+    if added in docs.columns:
+        raise ValueError(f"docs already has a column named {added}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     find_chains(texts.where("doc_id IS NOT NULL"), folder, least_words).write.parquet(f"{folder}/chains")
     chains = spark.read.parquet(f"{folder}/chains")
@@ -361,8 +361,8 @@ def remove_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     changed = spark.read.parquet(f"{folder}/changed").select(F.col("doc_id").alias("changed_id"), "old", "new", "removed")
     same = (docs["doc_id"].cast("long") == changed["changed_id"]) & (F.xxhash64(docs["text"].cast("string")) == changed["old"])
     text = F.when(changed["changed_id"].isNotNull(), changed["new"]).otherwise(docs["text"]).alias("text")
-    removed = F.coalesce(changed["removed"], F.array()).alias("removed")
-    return docs.join(changed, same, "left").select(*[text if c == "text" else docs[c] for c in docs.columns], removed)
+    removed = [F.coalesce(changed["removed"], F.array()).alias(added)] if added else []
+    return docs.join(changed, same, "left").select(*[text if c == "text" else docs[c] for c in docs.columns], *removed)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

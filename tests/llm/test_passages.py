@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from regledger.llm import passages
 
 
@@ -104,6 +105,13 @@ def test_shorter_early_parts_hide_no_full_copy(spark):
     assert not any(r.removed for i, r in got.items() if i % 10 < 2)
 
 
+def test_a_column_of_the_same_name_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b")], "doc_id long, text string, removed string")
+    out = corpus_pipeline.without_repeats(spark, docs, "")
+    assert sorted(map(tuple, out.collect())) == [(1, text, "a"), (2, "", "b")] and out.columns == docs.columns
+
+
 def test_stored_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
