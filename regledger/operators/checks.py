@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regledger.operators.diff import is_open, row_struct
-from regledger.operators.records import RECORD_COLUMNS_NO_FILE
+from regledger.operators.records import flatten_records
+from regledger.operators.snapshot import typed_snapshot
 from regledger.schema import KEY
 
 
@@ -86,44 +87,74 @@ def dump_completeness(dump_files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _same_as_first(rows: DataFrame, value: str) -> DataFrame:
+    """Files whose bag of ``value`` is that of the first file of their group, itself included.
+
+    ``rows`` has report_dt, group_first, file_nm and the value.  Each file is
+    compared with one other, value by value.
+    """
+    file = ["report_dt", "group_first", "file_nm"]
+    counts = rows.groupBy(*file, value).agg(F.count(F.lit(1)).alias("c"))
+    first = counts.where(F.col("file_nm") == F.col("group_first")).select("report_dt", "group_first", F.col(value).alias("_v"), F.col("c").alias("_c"))
+    same = (counts["report_dt"] == first["report_dt"]) & (counts["group_first"] == first["group_first"]) & counts[value].eqNullSafe(first["_v"]) & (F.col("c") == F.col("_c"))
+    matched = counts.join(first, same, "left_semi").groupBy(*file).agg(F.sum("c").alias("matched"))
+    total = counts.groupBy(*file).agg(F.sum("c").alias("n"))
+    size = total.where(F.col("file_nm") == F.col("group_first")).select("report_dt", "group_first", F.col("n").alias("n_first"))
+    whole = total.join(matched, file).join(size, ["report_dt", "group_first"])
+    return whole.where((F.col("matched") == F.col("n")) & (F.col("n") == F.col("n_first"))).select(*file)
+
+
 def duplicate_files(records: DataFrame) -> DataFrame:
-    """Files of one report date whose records are equal as bags.
+    """Files of one report date that list the same documents: report_dt, file_nm, group_first, same_records.
 
-    Files are first grouped by an order-independent fingerprint (row count
-    and sums of two row hashes); each file is then checked exactly against
-    the first file of its group, row by row, so a hash collision cannot
-    report a false copy.  Output: report_dt, file_nm, group_first.
+    Files are first grouped by an order-independent fingerprint of their
+    doc_id values (number and sums of two hashes) and then compared with the
+    first file of their group, so a hash collision cannot report a false
+    copy.  ``same_records`` tells whether the whole records agree as well,
+    apart from the file's name and landing time.
     """
-    rows = records.select("report_dt", "file_nm", F.struct(*RECORD_COLUMNS_NO_FILE).alias("r"))
-    # the hashes skip NULLs, so the NULL pattern of the top-level fields is hashed too
-    nulls = F.array(*[F.col("r").getField(c).isNull() for c in RECORD_COLUMNS_NO_FILE])
-    fp = rows.groupBy("report_dt", "file_nm").agg(
+    docs = records.groupBy("report_dt", "file_nm").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("r", nulls).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("r", nulls).cast("decimal(38,0)")).alias("h2"),
-    )
-    groups = fp.groupBy("report_dt", "n", "h1", "h2").agg(
-        F.min("file_nm").alias("group_first"), F.count(F.lit(1)).alias("n_files")
-    )
-    members = fp.join(groups.where("n_files > 1"), ["report_dt", "n", "h1", "h2"]).select(
-        "report_dt", "file_nm", "group_first", "n"
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("doc_id").cast("decimal(38,0)")).alias("h2"),
     )
-    counts = rows.join(members.select("report_dt", "file_nm", "group_first"), ["report_dt", "file_nm"]).groupBy(
-        "report_dt", "group_first", "file_nm", "r"
-    ).agg(F.count(F.lit(1)).alias("c"))
-    first = counts.where(F.col("file_nm") == F.col("group_first")).select(
-        "report_dt", "group_first", "r", F.col("c").alias("c0")
-    )
-    matched = (
-        counts.join(first, ["report_dt", "group_first", "r"])
-        .where(F.col("c") == F.col("c0"))
-        .groupBy("report_dt", "group_first", "file_nm")
-        .agg(F.sum("c").alias("matched"))
-    )
-    copies = members.join(matched, ["report_dt", "group_first", "file_nm"]).where(F.col("matched") == F.col("n"))
+    group = ["report_dt", "n", "h1", "h2"]
+    groups = docs.groupBy(group).agg(F.min("file_nm").alias("group_first"), F.count(F.lit(1)).alias("n_files")).where("n_files > 1")
+    members = docs.join(groups, group).select("report_dt", "file_nm", "group_first")
+    content = F.struct(*[c for c in records.columns if c not in ("file_nm", "received_ts")])
+    rows = records.select("report_dt", "file_nm", "doc_id", content.alias("record")).join(members, ["report_dt", "file_nm"])
+    copies = _same_as_first(rows, "doc_id")
     # a group's first file is listed only if some other file matches it
-    n_copies = copies.groupBy("report_dt", "group_first").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
-    return copies.join(n_copies, ["report_dt", "group_first"], "left_semi").select("report_dt", "file_nm", "group_first")
+    several = copies.groupBy("report_dt", "group_first").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    agreeing = _same_as_first(rows, "record").withColumn("same_records", F.lit(True))
+    listed = copies.join(several, ["report_dt", "group_first"], "left_semi").join(agreeing, ["report_dt", "group_first", "file_nm"], "left")
+    return listed.select("report_dt", "file_nm", "group_first", F.coalesce("same_records", F.lit(False)).alias("same_records"))
+
+
+def refused_deliveries(csv_rows: DataFrame, records: DataFrame, dump_files: DataFrame) -> DataFrame:
+    """Deliveries that a build with all checks on would refuse: source, report_dt, reason, n_items.
+
+    Every reason is judged by itself and gives a row.  ``bad_value``: rows
+    with a value that cannot be typed.  For XML dumps also ``incomplete``:
+    files that declare more documents than they hold (or no record at all
+    that day), and ``out_of_order``: later dumps that had arrived before; a
+    dump arrives with its last file.
+    """
+    reason = lambda df, source, name: df.select(F.lit(source).alias("source"), "report_dt", F.lit(name).alias("reason"), F.col("n_items").cast("bigint").alias("n_items"))
+    typed = {"csv": csv_rows, "xml": flatten_records(records, keep=["report_dt"])}
+    bad = [reason(typed_snapshot(df, keep=["report_dt"]).where("bad").groupBy("report_dt").agg(F.count(F.lit(1)).alias("n_items")), k, "bad_value") for k, df in typed.items()]
+
+    found = records.groupBy("file_nm").agg(F.count(F.lit(1)).alias("found"))
+    short = F.count_if(F.col("declared_docs") > F.coalesce(F.col("found"), F.lit(0)))
+    dumps = dump_files.join(found, "file_nm", "left").groupBy("report_dt").agg(short.alias("n_items"), F.max("received_ts").alias("arrived"))
+    filled = records.select("report_dt").distinct().withColumn("_filled", F.lit(True))
+    incomplete = dumps.join(filled, "report_dt", "left").where(F.col("_filled").isNull() | (F.col("n_items") > 0))
+
+    # One entry for each report date.
+    arrivals = dumps.agg(F.collect_list(F.struct("report_dt", "arrived"))).scalar()
+    earlier = F.filter("_all", lambda d: (d["report_dt"] > F.col("report_dt")) & (d["arrived"] < F.col("arrived")))
+    late = dumps.withColumn("_all", arrivals).select("report_dt", F.size(earlier).alias("n_items")).where("n_items > 0")
+    return bad[0].unionByName(bad[1]).unionByName(reason(incomplete, "xml", "incomplete")).unionByName(reason(late, "xml", "out_of_order"))
 
 
 def late_files(dump_files: DataFrame) -> DataFrame:

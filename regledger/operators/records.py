@@ -11,10 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regledger.functions.names import full_name, truncate_name
-from regledger.schema import RECORD_COLUMNS
-
-# Columns that describe a record's content, not where or when it landed.
-RECORD_COLUMNS_NO_FILE = ["report_dt", *RECORD_COLUMNS]
 
 REQUIRED_ATTRIBUTES = ["adding_dt", "subject_type_cd", "category_cd", "new_flag_cd", "social_flag_cd"]
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regledger.functions import dates
-from regledger.operators import checks, diff, history, records, snapshot
+from regledger.operators import checks, diff, history, intervals, membership, records, snapshot
 from regledger.plans import build
 from regledger.schema import HISTORY_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from regledger.session import work_dir
@@ -162,6 +162,36 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     return checks.late_files(files)
 
 
+# --- membership over all dumps -------------------------------------------
+
+
+def _listed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The text rows of every dump; a date with XML records takes them, not its CSV rows."""
+    csv, recs = _tables(spark, folder, "snapshot_csv", "register_records")
+    dates = recs.select("report_dt").distinct()
+    return records.flatten_records(recs, keep=["report_dt"]).unionByName(
+        csv.join(F.broadcast(dates), "report_dt", "left_anti").select("report_dt", *SNAPSHOT_COLUMNS)
+    )
+
+
+def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entity's unbroken stays in the register, returns included."""
+    return membership.membership_spells(_listed_rows(spark, folder))
+
+
+def field_change_log(spark: SparkSession, folder: str, unclear: str | None = None) -> DataFrame:
+    """What changed for each entity from dump to dump, column by column.
+
+    Entities with several different rows in a dump are listed in ``unclear``,
+    a new folder, by default one in the work folder.
+    """
+    pairs = work_dir(spark, "neighbouring-rows")
+    membership.neighbouring_rows(xml_typed_snapshot(spark, folder)).write.parquet(pairs)
+    stored = spark.read.parquet(pairs)
+    stored.where("NOT clear").select("report_dt", KEY).write.parquet(unclear or work_dir(spark, "unclear-keys"))
+    return membership.field_changes(stored)
+
+
 # --- CSV snapshots -------------------------------------------------------
 
 
@@ -365,8 +395,34 @@ def history_diff_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refused_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivery that the full build refused, with its report date and the reason, for repair."""
-    return build.refused_loads(_full_build(spark, folder).store)
+    """Every delivery that a build with all checks on would refuse, with each reason, for repair."""
+    return checks.refused_deliveries(*_tables(spark, folder, "snapshot_csv", "register_records", "dump_files"))
+
+
+def history_coalesce(spark: SparkSession, folder: str, aside: str | None = None) -> DataFrame:
+    """The built history with versions joined that say the same and touch.
+
+    Versions without a key or a sound interval are written to ``aside``, a
+    new folder, by default one in the work folder.
+    """
+    condensed, unsound = intervals.coalesce_versions(_full_build(spark, folder).history())
+    unsound.write.parquet(aside or work_dir(spark, "unsound-versions"))
+    return condensed
+
+
+def register_statistics(spark: SparkSession, folder: str, unclear: str | None = None) -> DataFrame:
+    """Members and headcount on every report date, by kind and category, with subtotals.
+
+    Keys with several different rows on a date are not counted but listed in
+    ``unclear``, a new folder, by default one in the work folder.
+    """
+    csv, recs = _tables(spark, folder, "snapshot_csv", "register_records")
+    dumps = csv.select("report_dt").union(recs.select("report_dt")).distinct()
+    stored = work_dir(spark, "member-spans")
+    intervals.member_spans(_full_build(spark, folder).history(), dumps).write.parquet(stored)
+    spans = spark.read.parquet(stored)
+    intervals.unclear_members(spans, dumps).write.parquet(unclear or work_dir(spark, "unclear-members"))
+    return intervals.register_statistics(spans, dumps)
 
 
 def load_report_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +445,12 @@ def xml_direct_history_build(spark: SparkSession, folder: str) -> DataFrame:
     return _xml_build(spark, folder, "xml-history").history()
 
 
+def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the XML history, read as of each load date, is not the dump loaded that day."""
+    res = _xml_build(spark, folder, "xml-reconciliation")
+    return membership.reconcile(res.history(), res.staged.join(res.store.manifest().select("report_dt"), "report_dt", "left_semi"))
+
+
 def history_versioned_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The versions an XML build publishes: number, date, rows, open rows."""
     return build.versions(_xml_build(spark, folder, "xml-versions").store)

@@ -202,25 +202,14 @@ SELECT f.file_nm, f.report_dt, f.received_ts, max(l.report_dt) AS next_dump_dt
 FROM dump_files f JOIN firsts l ON l.report_dt > f.report_dt AND l.first_ts < f.received_ts
 GROUP BY f.file_nm, f.report_dt, f.received_ts"""
 
-DUPLICATE_FILE_CHECK_SQL = """WITH c AS (
-  SELECT report_dt, file_nm, doc_id, state_dt, adding_dt, subject_type_cd, category_cd, new_flag_cd,
-    social_flag_cd, headcount, company, proprietor, count(*) AS n
-  FROM register_records GROUP BY ALL),
-files AS (SELECT DISTINCT report_dt, file_nm FROM register_records),
-pairs AS (
-  SELECT a.report_dt, a.file_nm AS f1, b.file_nm AS f2 FROM files a JOIN files b
-    ON a.report_dt = b.report_dt AND a.file_nm <> b.file_nm
-  WHERE NOT EXISTS (
-    SELECT 1 FROM c x WHERE x.report_dt = a.report_dt AND x.file_nm = a.file_nm AND NOT EXISTS (
-      SELECT 1 FROM c y WHERE y.report_dt = b.report_dt AND y.file_nm = b.file_nm AND y.n = x.n
-        AND y.doc_id IS NOT DISTINCT FROM x.doc_id AND y.state_dt IS NOT DISTINCT FROM x.state_dt
-        AND y.adding_dt IS NOT DISTINCT FROM x.adding_dt AND y.subject_type_cd IS NOT DISTINCT FROM x.subject_type_cd
-        AND y.category_cd IS NOT DISTINCT FROM x.category_cd AND y.new_flag_cd IS NOT DISTINCT FROM x.new_flag_cd
-        AND y.social_flag_cd IS NOT DISTINCT FROM x.social_flag_cd AND y.headcount IS NOT DISTINCT FROM x.headcount
-        AND y.company IS NOT DISTINCT FROM x.company AND y.proprietor IS NOT DISTINCT FROM x.proprietor))
-  AND (SELECT count(*) FROM register_records r WHERE r.report_dt = a.report_dt AND r.file_nm = a.file_nm)
-    = (SELECT count(*) FROM register_records r WHERE r.report_dt = b.report_dt AND r.file_nm = b.file_nm))
-SELECT report_dt, f1 AS file_nm, least(f1, min(f2)) AS group_first FROM pairs GROUP BY report_dt, f1"""
+DUPLICATE_FILE_CHECK_SQL = """WITH files AS (
+  SELECT report_dt, file_nm, list_sort(list(doc_id)) AS docs,
+    list_sort(list(CAST((doc_id, state_dt, adding_dt, subject_type_cd, category_cd, new_flag_cd, social_flag_cd,
+      headcount, company, proprietor) AS VARCHAR))) AS records
+  FROM register_records GROUP BY ALL)
+SELECT f.report_dt, f.file_nm, min(g.file_nm) AS group_first, f.records = arg_min(g.records, g.file_nm) AS same_records
+FROM files f JOIN files g ON f.report_dt = g.report_dt AND f.docs = g.docs
+GROUP BY f.report_dt, f.file_nm, f.records HAVING count(*) > 1"""
 
 # --- one load against the imported history -----------------------------------------
 
@@ -352,8 +341,96 @@ SELECT (SELECT count(*) FROM h WHERE effective_to_dt = {OPEN}
        (SELECT count(*) FROM ins4) AS changed,
        (SELECT count(*) FROM ins5) AS added"""
 
+_COUNTED = "report_dt, count(*) AS n_items FROM typed WHERE len(bad_cols) > 0 GROUP BY report_dt"
+
+REFUSED_DELIVERIES_SQL = f"""WITH {FLAT},
+csv AS (WITH {typed("snapshot_csv", "report_dt")} SELECT 'csv' AS source, 'bad_value' AS reason, {_COUNTED}),
+xml AS (WITH {typed("flat", "report_dt")} SELECT 'xml' AS source, 'bad_value' AS reason, {_COUNTED}),
+dumps AS (SELECT report_dt, max(received_ts) AS arrived,
+    count(*) FILTER (declared_docs > (SELECT count(*) FROM register_records r WHERE r.file_nm = f.file_nm)) AS short
+  FROM dump_files f GROUP BY report_dt)
+SELECT source, report_dt, reason, n_items FROM csv
+UNION ALL SELECT source, report_dt, reason, n_items FROM xml
+UNION ALL SELECT 'xml', report_dt, 'incomplete', short FROM dumps
+  WHERE short > 0 OR report_dt NOT IN (SELECT report_dt FROM register_records)
+UNION ALL SELECT 'xml', d.report_dt, 'out_of_order', count(*) FROM dumps d JOIN dumps e ON e.report_dt > d.report_dt AND e.arrived < d.arrived
+  GROUP BY d.report_dt"""
+
+# the text rows of all dumps, and their dates numbered
+LISTED = f"""{FLAT}, listed AS (
+  SELECT report_dt, {NINE} FROM flat
+  UNION ALL SELECT report_dt, {NINE} FROM snapshot_csv WHERE report_dt NOT IN (SELECT report_dt FROM register_records)),
+dates AS (SELECT report_dt, row_number() OVER (ORDER BY report_dt) AS n, count(*) OVER () AS n_all FROM (SELECT DISTINCT report_dt FROM listed)),
+present AS (SELECT DISTINCT ogrn_num, report_dt, n, n_all FROM listed JOIN dates USING (report_dt) WHERE ogrn_num <> '')"""
+
+MEMBERSHIP_SPELLS_SQL = f"""WITH {LISTED},
+starts AS (SELECT * FROM present p WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.ogrn_num = p.ogrn_num AND q.n = p.n - 1)),
+ends AS (SELECT * FROM present p WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.ogrn_num = p.ogrn_num AND q.n = p.n + 1))
+SELECT s.ogrn_num, s.report_dt AS first_dt, min(e.report_dt) AS last_dt, min(e.n) - s.n + 1 AS n_dumps,
+  s.n > (SELECT min(n) FROM starts f WHERE f.ogrn_num = s.ogrn_num) AS returned, min(e.n) = s.n_all AS is_open
+FROM starts s JOIN ends e ON s.ogrn_num = e.ogrn_num AND e.n >= s.n
+GROUP BY s.ogrn_num, s.report_dt, s.n, s.n_all"""
+
+_CHANGES = "\nUNION ALL ".join(
+    f"SELECT n.report_dt, n.ogrn_num, '{c}' AS column_nm, CAST(o.{c} AS VARCHAR) AS old_txt, CAST(n.{c} AS VARCHAR) AS new_txt "
+    f"FROM single o JOIN single n ON o.ogrn_num = n.ogrn_num AND n.no = o.no + 1 WHERE o.{c} IS DISTINCT FROM n.{c}"
+    for c in NINE.split(", ")
+    if c != "ogrn_num"
+)
+FIELD_CHANGE_LOG_SQL = f"""WITH {FLAT}, {typed("flat", "report_dt")},
+dates AS (SELECT report_dt, row_number() OVER (ORDER BY report_dt) AS no FROM (SELECT DISTINCT report_dt FROM typed)),
+different AS (SELECT DISTINCT report_dt, no, {NINE} FROM typed JOIN dates USING (report_dt) WHERE ogrn_num IS NOT NULL),
+single AS (SELECT * FROM different QUALIFY count(*) OVER (PARTITION BY report_dt, ogrn_num) = 1)
+{_CHANGES}"""
+
+# What jobs on a built history return, for any history in the view ``history``
+
+_SOUND = "ogrn_num IS NOT NULL AND effective_from_dt <= effective_to_dt"
+
+COALESCED_HISTORY_SQL = f"""WITH ordered AS (
+  SELECT {NINE}, effective_from_dt, effective_to_dt,
+    max(effective_to_dt) OVER (PARTITION BY {NINE} ORDER BY effective_from_dt, effective_to_dt
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+  FROM history WHERE {_SOUND}),
+joined AS (SELECT *, sum(CASE WHEN effective_from_dt <= reached + INTERVAL 1 DAY THEN 0 ELSE 1 END)
+    OVER (PARTITION BY {NINE} ORDER BY effective_from_dt, effective_to_dt ROWS UNBOUNDED PRECEDING) AS part FROM ordered)
+SELECT {NINE}, min(effective_from_dt) AS effective_from_dt, max(effective_to_dt) AS effective_to_dt, count(*) AS n_versions
+FROM joined GROUP BY {NINE}, part"""
+
+# for clients and days in the view ``deals``
+CLIENT_STATUS_SQL = """SELECT d.file_nm, d.line_no, d.deal_dt, d.inn_num, CASE WHEN d.inn_num IS NOT NULL THEN count(h.id) > 0 END AS is_member,
+  count(DISTINCT h.ogrn_num) AS n_keys,
+  CASE WHEN count(DISTINCT h.msp_category_flg) = 1 AND count(h.id) = count(h.msp_category_flg) THEN min(h.msp_category_flg) END AS msp_category_flg
+FROM deals d LEFT JOIN history h ON h.inn_num = d.inn_num AND d.deal_dt BETWEEN h.effective_from_dt AND h.effective_to_dt
+GROUP BY d.file_nm, d.line_no, d.deal_dt, d.inn_num"""
+
+# for the dates in the view ``dumps``
+REGISTER_STATISTICS_SQL = f"""WITH valid AS (
+  SELECT DISTINCT report_dt, {NINE} FROM dumps JOIN history ON report_dt BETWEEN effective_from_dt AND effective_to_dt
+  WHERE ogrn_num IS NOT NULL),
+members AS (SELECT * FROM valid QUALIFY count(*) OVER (PARTITION BY report_dt, ogrn_num) = 1)
+SELECT report_dt, CASE WHEN grouping(msp_type_flg) = 1 THEN 'all' WHEN grouping(msp_category_flg) = 1 THEN 'type' ELSE 'category' END AS level,
+  msp_type_flg, msp_category_flg, count(*) AS members, coalesce(sum(employees_cnt), 0) AS employees,
+  count(*) - count(employees_cnt) AS no_headcount
+FROM members GROUP BY GROUPING SETS ((report_dt, msp_type_flg, msp_category_flg), (report_dt, msp_type_flg), (report_dt))"""
+
+# for the typed dumps in the view ``loaded``
+RECONCILIATION_SQL = f"""WITH a AS (SELECT DISTINCT report_dt, {NINE} FROM loaded WHERE ogrn_num IS NOT NULL),
+b AS (SELECT DISTINCT report_dt, {NINE} FROM (SELECT DISTINCT report_dt FROM loaded) JOIN history
+  ON report_dt BETWEEN effective_from_dt AND effective_to_dt WHERE ogrn_num IS NOT NULL),
+differing AS (SELECT report_dt, ogrn_num FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+  UNION SELECT report_dt, ogrn_num FROM (SELECT * FROM b EXCEPT SELECT * FROM a)),
+sizes AS (SELECT report_dt, ogrn_num,
+    (SELECT count(*) FROM a WHERE a.report_dt = d.report_dt AND a.ogrn_num = d.ogrn_num) AS n_loaded,
+    (SELECT count(*) FROM b WHERE b.report_dt = d.report_dt AND b.ogrn_num = d.ogrn_num) AS n_history FROM differing d)
+SELECT report_dt, ogrn_num, CASE WHEN n_history = 0 THEN 'missing' WHEN n_loaded = 0 THEN 'extra' ELSE 'differs' END AS kind,
+  n_loaded, n_history FROM sizes"""
+
 # job name -> reference SQL
 BY_JOB = {
+    "refused_deliveries": REFUSED_DELIVERIES_SQL,
+    "membership_spells": MEMBERSHIP_SPELLS_SQL,
+    "field_change_log": FIELD_CHANGE_LOG_SQL,
     "record_attributes": RECORD_ATTRIBUTES_SQL,
     "required_attributes": REQUIRED_ATTRIBUTES_SQL,
     "company_fields": COMPANY_FIELDS_SQL,
