@@ -11,13 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regledger import schema as S
 
 
+def plain_name(uri: str) -> Column:
+    """The plain text of a file's name or path from a column that holds it as a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _readable(raw: DataFrame, person_name_tag: str) -> DataFrame:
     """Rename the XML source's columns to the readable record names.
 
@@ -32,7 +37,7 @@ def _readable(raw: DataFrame, person_name_tag: str) -> DataFrame:
     return raw.select(*extra, *attrs, company.alias("company"), proprietor.alias("proprietor"))
 
 
-def unfinished_files(spark: SparkSession, path: str, encoding: str = "UTF-8", root_tag: str = S.XML_ROOT_TAG) -> DataFrame:
+def unfinished_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", root_tag: str = S.XML_ROOT_TAG) -> DataFrame:
     """Files under ``path`` without a closing root tag.
 
     The XML reader silently drops a record cut off at the end of a file, so
@@ -51,7 +56,7 @@ def unfinished_files(spark: SparkSession, path: str, encoding: str = "UTF-8", ro
 
 def read_xml_records(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     encoding: str = "UTF-8",
     person_name_tag: str = S.XML_PERSON_NAME_TAG,
     check_complete: bool = True,
@@ -80,7 +85,7 @@ def read_xml_records(
         .xml(path)
     )
     if "file_nm" not in raw.columns:
-        raw = raw.withColumn("file_nm", F.col("_metadata.file_name"))
+        raw = raw.withColumn("file_nm", plain_name("_metadata.file_name"))
     return _readable(raw, person_name_tag)
 
 
