@@ -21,7 +21,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regledger.operators.history import assign_ids, merge_tagged
@@ -147,11 +147,11 @@ def refuse_partial(loads: list[Load], dump_files: DataFrame, records: DataFrame)
     return loads
 
 
-def order_by_arrival(loads: list[Load], dump_files: DataFrame, latest: _dt.date | None = None) -> list[Load]:
+def order_by_arrival(loads: list[Load], dump_files: DataFrame, latest: _dt.date | None = None, any_date: bool = False) -> list[Load]:
     """Take dumps in order of arrival (the latest landing time of their
     files), earlier report date first on ties, and refuse a dump dated on or
-    before the latest one applied before it; ``latest`` is the newest date
-    published so far."""
+    before the latest one applied before it, unless ``any_date`` is welcome;
+    ``latest`` is the newest date published so far."""
     arrivals = {
         r.report_dt: r.arrival_ts
         for r in dump_files.groupBy("report_dt").agg(F.max("received_ts").alias("arrival_ts")).collect()
@@ -161,7 +161,7 @@ def order_by_arrival(loads: list[Load], dump_files: DataFrame, latest: _dt.date
     far = _dt.datetime.max.replace(tzinfo=None)
     ordered = sorted(loads, key=lambda ld: ((ld.arrival_ts.replace(tzinfo=None) if ld.arrival_ts else far), ld.report_dt))
     for ld in ordered:
-        if ld.refused:
+        if ld.refused or any_date:
             continue
         if latest is not None and ld.report_dt <= latest:
             ld.refused = f"dated on or before the latest applied dump {latest.isoformat()}"
@@ -224,6 +224,7 @@ def build_history(
     collapse_duplicates: bool = False,
     refuse_partial_dumps: bool = False,
     arrival_order: bool = False,
+    any_date: bool = False,
     replay: bool = False,
     max_loads: int | None = None,
     key: str = KEY,
@@ -240,6 +241,11 @@ def build_history(
     from there on are merged again.  Readers see the old history until the
     last of them is complete.
 
+    With ``arrival_order`` dumps are merged as they arrived, and one that is
+    older than a load before it is refused.  ``any_date`` merges it all the
+    same, at its own date: versions that it lacks or changes then end on the
+    day before it, even if they start later.
+
     ``max_loads`` bounds the number of loads this call applies.  The opt-in
     corrections are off by default, which reproduces the plain merge with
     all its quirks.
@@ -248,6 +254,8 @@ def build_history(
         raise ValueError("refusing partial dumps needs dump_files and records")
     if arrival_order and dump_files is None:
         raise ValueError("arrival order needs dump_files")
+    if any_date and not arrival_order:
+        raise ValueError("loads of any date are taken in arrival order")
     if replay and (arrival_order or max_loads is not None):
         raise ValueError("a replay is in report-date order and complete")
     store = HistoryStore(spark, base)
@@ -270,8 +278,8 @@ def build_history(
 
     staged, loads = planned(offered - published, "new")
     if arrival_order:
-        loads = order_by_arrival(loads, dump_files, latest)
-    late = [ld for ld in loads if not ld.refused and latest is not None and ld.report_dt < latest]
+        loads = order_by_arrival(loads, dump_files, latest, any_date)
+    late = [ld for ld in loads if not ld.refused and not any_date and latest is not None and ld.report_dt < latest]
     prev = line[-1] if line else None
     replaying = bool(replay and late)
     if replaying:
@@ -346,6 +354,13 @@ def load_reports(store: HistoryStore) -> DataFrame:
     )
 
 
+def backdated_loads(store: HistoryStore) -> DataFrame:
+    """Published loads dated before an earlier one: version_no, report_dt, latest_dt (the newest date before them)."""
+    before = Window.orderBy("version_no").rowsBetween(Window.unboundedPreceding, -1)  # one row for each load
+    loads = store.manifest().select("version_no", "report_dt", F.max("report_dt").over(before).alias("latest_dt"))
+    return loads.where("report_dt < latest_dt")
+
+
 def versions(store: HistoryStore) -> DataFrame:
     """Per published version: version_no, report_dt, n_rows, n_open."""
     return store.manifest().select("version_no", "report_dt", "n_rows", "n_open")

@@ -468,5 +468,12 @@ def reject_out_of_order_load(spark: SparkSession, folder: str) -> DataFrame:
     return _xml_build(spark, folder, "xml-arrival", arrival_order=True).history()
 
 
+def history_build_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """History of the XML dumps merged as they arrived, whatever their report dates."""
+    (recs,) = _tables(spark, folder, "register_records")
+    base = work_dir(spark, "xml-any-date")
+    return build.build_history(spark, base, records=recs, dump_files=recs, arrival_order=True, any_date=True).history()
+
+
 def refuse_partial_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _xml_build(spark, folder, "xml-complete", refuse_partial_dumps=True).history()

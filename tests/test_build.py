@@ -9,8 +9,8 @@ from regledger.plans.reference_sql import HISTORY, csv_snapshot_of, merge_steps,
 from regledger.testing import bag_difference, spark_bag
 
 
-def _fold(folder, use_import=True, use_csv=True, use_xml=True):
-    """Apply the merge steps load by load in DuckDB; returns (rows, reports)."""
+def _fold(folder, use_import=True, use_csv=True, use_xml=True, order=None):
+    """Apply the merge steps load by load in DuckDB, by date or in the given order; returns (rows, reports)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("register_records", "snapshot_csv", "history_import"):
@@ -23,7 +23,7 @@ def _fold(folder, use_import=True, use_csv=True, use_xml=True):
     csv_days = [r[0] for r in con.sql("SELECT DISTINCT report_dt FROM snapshot_csv ORDER BY 1").fetchall()]
     days = sorted(set((xml_days if use_xml else []) + ([d for d in csv_days if d not in xml_days] if use_csv else [])))
     reports = []
-    for d in days:
+    for d in order or days:
         day = d.isoformat()
         if d in xml_days and use_xml:
             ctes, src = snapshot_of(day), "xml"
@@ -89,6 +89,20 @@ def test_xml_only_build_equals_fold(spark, odd, workdir):
     assert not a and not b, (a, b)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_loads_of_any_date_equal_a_fold_in_order_of_arrival(spark, data_root, workdir, tables):
+    recs = spark.read.parquet(f"{data_root}/{tables}/register_records.parquet")
+    order = [r.report_dt for r in recs.groupBy("report_dt").agg(F.max("received_ts").alias("at")).orderBy("at", "report_dt").collect()]
+    assert order != sorted(order)
+    rows, reports = _fold(f"{data_root}/{tables}", use_import=False, use_csv=False, order=order)
+    res = build.build_history(spark, workdir, records=recs, dump_files=recs, arrival_order=True, any_date=True)
+    a, b = bag_difference(spark_bag(res.history(), ("id",)), _bag_without_id(rows))
+    assert not a and not b, (a, b)
+    got = {r.report_dt.isoformat(): (r.removed, r.changed, r.added) for r in build.load_reports(res.store).collect()}
+    assert got == {d: tuple(n) for d, _, *n in reports}
+    assert [r.report_dt for r in build.backdated_loads(res.store).collect()] == [d for i, d in enumerate(order) if i and d < max(order[:i])]
+
+
 def test_restart_resumes_after_last_published_load(spark, odd, workdir):
     h = spark.read.parquet(f"{odd}/history_import.parquet")
     csv = spark.read.parquet(f"{odd}/snapshot_csv.parquet")
