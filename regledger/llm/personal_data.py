@@ -11,6 +11,8 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,34 @@ def _cut(docs: DataFrame) -> DataFrame:
     return rows.drop("has_digit")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once for each row, however often a lambda inside uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """``combine`` over every value and those before it, starting from 0: as many results as values.
+
+    Adding to an array copies it, so results are worked out in blocks, which
+    are then brought in line with what stands before them.
+    """
+    zero = F.array(F.lit(0))
+    grow = lambda a, x: F.array_append(a, combine(F.element_at(a, -1), x))
+    starts = lambda v: F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(block))
+    blocks = lambda v: F.transform(starts(v), lambda i: F.aggregate(F.slice(v, i, F.lit(block)), zero, grow))
+    before = lambda bs: F.aggregate(bs, zero, lambda a, x: grow(a, F.element_at(x, -1)))
+    joined = lambda bs: _let(before(bs), lambda o: F.flatten(F.transform(bs, lambda x, i: F.transform(F.slice(x, 2, block), lambda y: combine(F.get(o, i), y)))))
+    return _let(values, lambda v: _let(blocks(v), joined))
+
+
 def _spans(kind: str, order: int) -> Column:
     """(start, order, end, kind, value) of every valid match, in code points."""
-    found, between = f"{kind}_found", f"{kind}_between"
-    size = f"length(get({between}, i)) + length(get({found}, i))"
-    ends = F.expr(f"aggregate(sequence(0, size({found}) - 1), array(0), (a, i) -> array_append(a, element_at(a, -1) + {size}))")
-    at = F.when(F.size(found) > 0, ends)
-    span = lambda x, i: F.struct((F.get(at, i + 1) - F.length(x)).alias("start"), F.lit(order).alias("order"), F.get(at, i + 1).alias("end"), F.lit(kind).alias("kind"), x.alias("value"))
-    return F.coalesce(F.filter(F.transform(found, span), lambda s: VALID[kind](s["value"])), F.array())
+    pieces = F.slice(F.arrays_zip(F.col(f"{kind}_found").alias("value"), F.col(f"{kind}_between").alias("before")), F.lit(1), F.size(f"{kind}_found"))
+    ends = _running(F.transform(pieces, lambda p: F.length(p["before"]) + F.length(p["value"])), lambda a, x: a + x)
+    found = F.arrays_zip(F.col(f"{kind}_found").alias("value"), ends.alias("end"))
+    span = lambda m: F.struct((m["end"] - F.length(m["value"])).alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
+    valid = F.transform(F.filter(found, lambda m: VALID[kind](m["value"])), span)
+    return F.coalesce(F.when(F.size(f"{kind}_found") > 0, valid), F.array())
 
 
 def revealing_terms(docs: DataFrame, least_share: float = 0.5, least_contexts: int = 3) -> DataFrame:
@@ -96,9 +118,13 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.5, least_contexts: i
     likely = docs.sparkSession.read.parquet(folder)
     if likely.isEmpty():
         return likely.select("term")
-    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    counts = words.join(likely, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"), F.first("together").alias("together"))
-    return counts.where(F.col("together") >= least_share * F.col("texts")).select("term")
+    # Only the words of copied texts need their text's key; all others are summed before they are shuffled.
+    texts.groupBy("text_key").count().where("count > 1").select(F.col("text_key").alias("copied")).write.parquet(f"{folder}-copied")
+    copied = docs.sparkSession.read.parquet(f"{folder}-copied")
+    words = texts.join(copied, F.col("text_key") == F.col("copied"), "left")
+    words = words.select("copied", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    counts = words.groupBy("term", "copied").agg(F.count("*").alias("n")).groupBy("term").agg(F.sum(F.when(F.col("copied").isNull(), F.col("n")).otherwise(1)).alias("texts"))
+    return counts.join(likely, "term").where(F.col("together") >= least_share * F.col("texts")).select("term")
 
 
 def find_personal(docs: DataFrame) -> DataFrame:
@@ -130,10 +156,14 @@ def find_personal(docs: DataFrame) -> DataFrame:
 
 def redact(text: str, spans: str) -> Column:
     """The text with every span replaced by its kind; of overlapping spans the first counts, cut where it must be."""
-    piece = f"""concat(substring({text}, a.done + 1, greatest(s.start - a.done, 0)), if(s.end > a.done, concat('[', s.kind, ']'), ''))"""
-    return F.expr(f"""if(size({spans}) = 0, {text}, aggregate({spans}, named_struct('out', array(''), 'done', 0),
-        (a, s) -> named_struct('out', array_append(a.out, {piece}), 'done', greatest(a.done, s.end)),
-        a -> concat(array_join(a.out, ''), substring({text}, a.done + 1))))""")
+    reached = _running(F.col(f"{spans}.end"), F.greatest)
+    done = F.concat(F.array(F.lit(0)), reached)
+    between = lambda p: F.substring(F.col(text), p["done"] + 1, F.greatest(p["start"] - p["done"], F.lit(0)))
+    kind = lambda p: F.when(p["end"] > p["done"], F.concat(F.lit("["), p["kind"], F.lit("]"))).otherwise("")
+    places = F.slice(F.arrays_zip(*[F.col(f"{spans}.{c}").alias(c) for c in ("start", "end", "kind")], done.alias("done")), F.lit(1), F.size(spans))
+    pieces = F.array_join(F.transform(places, lambda p: F.concat(between(p), kind(p))), "")
+    rest = F.substring(F.col(text), F.array_max(F.col(f"{spans}.end")) + 1, F.length(text))
+    return F.when(F.size(spans) == 0, F.col(text)).otherwise(F.concat(pieces, rest))
 
 
 def remove_personal(docs: DataFrame) -> DataFrame:

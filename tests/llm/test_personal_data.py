@@ -26,7 +26,7 @@ def plain(text):
 # All made up for the test.
 TEXTS = [None, "", "a@b.cc@d.e x_y@z", "a@b.c_x@d.ee a@@b.c .a@b.c", "👍 é me+1@ex-a.example.org, 1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.0255 1.1.1.255.",
     "4111 1111 1111 1111 and 4111-1111-1111-1112 4111111111111111", "+1 (555) 010-9999 +12 34 +1 555 010 9999 1 2 3 4 5 6 7 8", "+4111111111111111 99999999999999999999999999.1.1.1",
-    "x" * 20000 + "@", "1" * 20000, "a@b.c " * 300, "a@b.c " * 300]
+    "x" * 20000 + "@", "1" * 20000, "a@b.c " * 300, "a@b.c " * 300, "10 20,30;4 " * 25_000, "a@b.c 1.2.3.4 " * 5000]
 
 
 def test_spans_equal_a_plain_search(spark, sf001, odd):
