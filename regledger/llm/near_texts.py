@@ -125,12 +125,12 @@ def _classes(n: int) -> tuple[int, int]:
     return low, high
 
 
-def _combinations(sets: DataFrame) -> DataFrame:
-    """(combination, set, n, shingles) for the classes of shingles of every set."""
+def _combinations(sets: DataFrame, most_classes: int | None = None) -> DataFrame:
+    """(combination, set, part) for the classes of shingles of every set, or only for its first few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, n, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, n, packed, part_of in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = np.frombuffer(packed, "<u8")
                 low, high = _classes(n)
                 below = next((x for x in range(low * 4 // 5 - 2, low) if x > 0 and _classes(x)[1] == low), None)
@@ -145,12 +145,13 @@ def _combinations(sets: DataFrame) -> DataFrame:
                     np.add.at(total, part, mix(tokens + _U(1)))
                     some = np.bincount(part, minlength=count) > 0
                     # Empty classes count only where the others might all differ.
-                    use = np.flatnonzero(some if some.sum() > differ else np.ones(count, bool))
+                    use = np.flatnonzero(some if some.sum() > differ else np.ones(count, bool))[:most_classes]
                     found.append(mix(total[use] + mix(use.astype(np.uint64) + _U(least << 20))))
                 found = np.concatenate(found).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(pa.scalar(key, pa.int64()), len(found))], ["combination", "set"])
+                same = [pa.repeat(pa.scalar(x, pa.int64()), len(found)) for x in (key, part_of)]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *same], ["combination", "set", "part"])
 
-    return sets.select("set", "n", "shingles").mapInArrow(run, "combination long, set long")
+    return sets.select("set", "n", "shingles", "part").mapInArrow(run, "combination long, set long, part long")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,8 +206,21 @@ def _all_links(group: pa.Table) -> pa.Table:
 def _link_frequent(sets: DataFrame, folder: str, block: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among those of mostly frequent shingles."""
     spark = sets.sparkSession
-    _combinations(sets).distinct().write.parquet(f"{folder}/groups-0")
-    groups, links = spark.read.parquet(f"{folder}/groups-0"), []
+    # Near copies agree in most classes.  A few are enough to link them to the first set with the same
+    # combination; sets that are linked already form a part, and what they share tells nothing new.
+    _combinations(sets.withColumn("part", F.col("set")), 3).distinct().write.parquet(f"{folder}/few")
+    few = spark.read.parquet(f"{folder}/few")
+    first = few.groupBy("combination").agg(F.min("set").alias("a"), F.count("*").alias("m")).where("m > 1")
+    likely = few.join(first, "combination").select("a", F.col("set").alias("b")).where("a <> b").distinct()
+    _compare(likely, sets).where(SIMILAR).select("a", "b").write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    part = F.coalesce("component", "set").alias("part")
+    _combinations(sets.join(components(near).withColumnRenamed("id", "set"), "set", "left").select(*sets.columns, part)).distinct().write.parquet(f"{folder}/combinations")
+    groups = spark.read.parquet(f"{folder}/combinations")
+    # Only combinations found in several parts can lead to further links.
+    between = groups.groupBy("combination").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("combination")
+    groups.join(between, "combination", "left_semi").select("combination", "set").write.parquet(f"{folder}/groups-0")
+    groups, links = spark.read.parquet(f"{folder}/groups-0"), [near]
     for n in range(3):
         # Sets that share a combination, directly or through others, are a family.
         first = groups.groupBy("combination").agg(F.min("set").alias("first"), F.count("*").alias("m")).where("m > 1").drop("m")
