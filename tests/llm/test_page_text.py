@@ -1,7 +1,12 @@
 """Pages made up for the test, with the text that a reader would take from them."""
 
 import html
+import random
 import re
+import time
+from collections import Counter
+
+import pytest
 
 from regledger.llm.page_text import extract_text, page_texts, read_page
 
@@ -71,3 +76,39 @@ def test_stored_pages(spark, sf001, odd):
             want[r.page_id] = "\n".join(x for x in blocks if x)
         got = page_texts(spark, folder).collect()
         assert {r.page_id: r.text for r in got} == want and all(r.n_chars == len(r.text) for r in got)
+
+
+def test_comments_go_however_long_they_are():
+    long = "<p>" + "What a reader thinks of it. " * 50 + "</p>"  # made up for the test
+    body = f"<h1>Title</h1><p>Short news.</p><div class='comments'>{long}<article class='comment'>{long}</article></div>"
+    for page in (f"<article>{body}</article>", f"<body>{body}</body>", f"<div class='page has-sidebar'>{body}</div>", f"<div id='respond'><h1>Say</h1>{long}</div><main>{body}</main>"):
+        assert read_page(page)[0] == ["Title", "Short news."], page
+
+
+def test_quotes_without_a_partner():
+    assert read_page("""<p>one <img alt="5" tall"> two</p><p title=it's>three</p><p>4 "quoted" words</p>""")[0] == ["one two", "three", '4 "quoted" words']
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 20_000, "<b" * 20_000 + '"', "<b>" * 20_000 + "</i>" * 20_000, "<div class='nav'>x" * 20_000])
+def test_broken_pages_take_linear_time(page):
+    start = time.process_time()
+    read_page(page)
+    assert time.process_time() - start < 5
+
+
+def test_template_equals_a_count_of_whole_subtrees(spark):
+    """Every page is a list of sections; those on enough different pages of the host go."""
+    rng = random.Random(3)
+    pages = [[rng.choice("abcdefghijkl") * 3 if rng.random() < 0.6 else f"own {i} {j}" for j in range(5)] for i in range(60)]
+    pages += [pages[0]] * 20
+    html = lambda sections: "".join(f"<section><p>{x}</p><p>and {x}</p></section>" for x in sections)
+    rows = [(i, f"http://host{i % 3}.example/{i}", html(p)) for i, p in enumerate(pages)]
+    want = {}
+    for host in range(3):
+        different = {tuple(p) for i, p in enumerate(pages) if i % 3 == host}
+        n = Counter(x for p in different for x in set(p))
+        for i, p in enumerate(pages):
+            if i % 3 == host:
+                want[i] = "\n".join(f"{x}\nand {x}" for x in p if n[x] < 5 or n[x] ** 2 < len(different))
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want and any(len(t) < len("\n".join(pages[i])) for i, t in want.items())
