@@ -221,11 +221,14 @@ def chain_rows(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray
     start = pair | np.append(True, (np.diff(x) != 1) | (np.diff(y) != 1))[: len(doc)]
     place = np.arange(len(doc)) - np.flatnonzero(start)[np.cumsum(start) - 1]
     some = (place % SEED == 0) | np.append(start[1:], True)[: len(doc)]
-    doc, source, x, y = doc[some], source[some], x[some], y[some]
+    doc, source, x, y, start = doc[some], source[some], x[some], y[some], start[some]
     cut = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(source) != 0))[: len(doc)])
     end = np.append(cut[1:], len(doc))[: len(cut)]
     far = x[end - 1] - x[cut] >= SEED
-    return [(doc[a], source[a], x[a:b][c], y[a:b][c]) for a, b in zip(cut[far], end[far]) for c in best_chains(x[a:b], y[a:b])]
+    # A single exact run is its own best chain.
+    single = np.add.reduceat(start, cut, dtype=np.int64) == 1 if len(cut) else far
+    whole = [(doc[a], source[a], x[a:b], y[a:b]) for a, b in zip(cut[far & single], end[far & single])]
+    return whole + [(doc[a], source[a], x[a:b][c], y[a:b][c]) for a, b in zip(cut[far & ~single], end[far & ~single]) for c in best_chains(x[a:b], y[a:b])]
 
 
 def _chain_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -326,16 +329,18 @@ def remove_passages(docs: DataFrame, least_words: int = 50, added: str | None =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in parts(whole, "text", 4 << 20):
+            for batch in parts(whole, "text", 2 << 20):
                 new, removed = [], []
                 hashes, first, starts, ends = _word_hashes(batch.column("text"))
-                for i, found in enumerate(batch.column("chains")):
+                lists = batch.column("chains")
+                chains, of_row = lists.flatten(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+                other, at, _, _ = _word_hashes(chains.field("other"))
+                every_xs, every_ys = chains.field("xs").to_pylist(), chains.field("ys").to_pylist()
+                for i in range(batch.num_rows):
                     a, b = first[i], first[i + 1]
                     own, spans = hashes[a:b], []
-                    others = pa.array([c["other"].as_py() for c in found], pa.string())
-                    other, at, _, _ = _word_hashes(others)
-                    for j, c in enumerate(found):
-                        xs, ys = c["xs"].as_py(), c["ys"].as_py()
+                    for j in range(of_row[i], of_row[i + 1]):
+                        xs, ys = every_xs[j], every_ys[j]
                         if xs[-1] + SEED <= len(own) and ys[-1] + SEED <= at[j + 1] - at[j]:
                             spans += align(own, other[at[j] : at[j + 1]], xs, ys)
                     merged = []
