@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regledger.functions.typing import typed_value_columns
 from regledger.schema import KEY, SNAPSHOT_COLUMNS
 
 SPELL_START, SPELL_END = "first_dt", "last_dt"
@@ -43,6 +44,56 @@ def membership_spells(rows: DataFrame, dumps: DataFrame | None = None, key: str
     return stays.select(key, SPELL_START, SPELL_END, "n_dumps", returned.alias("returned"), "is_open")
 
 
+def _agreed(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """(report_dt, key, value): a typed code on which all of a key's text rows of a date agree, else NULL."""
+    typed = next(value for name, value, _ in typed_value_columns() if name == column)
+    listed = rows.where(F.col(key) != "").select("report_dt", key, typed.alias("_v")).groupBy("report_dt", key)
+    same = (F.min("_v") == F.max("_v")) & (F.count("_v") == F.count("*"))
+    return listed.agg(F.when(same, F.min("_v")).alias("value"))
+
+
+def category_flows(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """How many keys went from which state to which between neighbouring dumps: report_dt, from_state, to_state, n_keys.
+
+    The state of a listed key is its category, or 'unclear' if its rows
+    differ in it or lack it.  An absent key has 'left', or is 'new' if no
+    earlier dump lists it; keys absent from both dumps don't count.
+    """
+    states = _numbered(_agreed(rows, "msp_category_flg", key), rows).withColumn("state", F.coalesce(F.col("value").cast("string"), F.lit("unclear")))
+    order = Window.partitionBy(key).orderBy("dump_no")
+    states = states.withColumn("before", F.lag(F.struct("dump_no", "state")).over(order)).withColumn("_next", F.lead("dump_no").over(order))
+    no = F.col("dump_no")
+    came = F.when(F.col("before").isNull(), "new").when(F.col("before.dump_no") < no - 1, "left").otherwise(F.col("before.state"))
+    gone = (no < F.col("n_dates")) & F.coalesce(F.col("_next") > no + 1, F.lit(True))
+    step = lambda at, start, end: F.struct(at.alias("dump_no"), start.alias("from_state"), end.alias("to_state"))
+    steps = F.array_compact(F.array(step(no, came, F.col("state")), F.when(gone, step(no + 1, F.col("state"), F.lit("left")))))
+    counts = states.select(F.explode(steps).alias("s")).groupBy("s.dump_no", "s.from_state", "s.to_state").agg(F.count("*").alias("n_keys"))
+    dates = _numbered(rows.select("report_dt").distinct(), rows).select("report_dt", "dump_no")
+    return counts.join(F.broadcast(dates), "dump_no").select("report_dt", "from_state", "to_state", "n_keys")  # a row for each date
+
+
+def membership_survival(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """How long new members stay, by kind of subject: msp_type_flg, n_dumps, at_risk, ended, share_staying.
+
+    Only first stays whose start was seen count.  Those that the latest dump
+    still lists are at risk up to their length but have not ended, so they
+    don't shorten the estimate.
+    """
+    earliest = rows.agg(F.min("report_dt")).scalar()
+    stays = membership_spells(rows, key=key).where(~F.col("returned")).where(F.col(SPELL_START) > earliest)
+    kinds = _agreed(rows, "msp_type_flg", key).select(key, F.col("report_dt").alias(SPELL_START), F.col("value").alias("msp_type_flg"))
+    # From here on there is at most a row for each kind and number of dumps.
+    lengths = stays.join(kinds, [key, SPELL_START]).groupBy("msp_type_flg", "n_dumps").agg(F.count("*").alias("n"), F.count_if(~F.col("is_open")).alias("ended"))
+    shorter = F.coalesce(F.lag("n_dumps").over(Window.partitionBy("msp_type_flg").orderBy("n_dumps")), F.lit(0))
+    every = lengths.withColumn("_shorter", shorter).withColumn("_at", F.explode(F.sequence(F.col("_shorter") + 1, F.col("n_dumps"))))
+    found = lambda c: F.when(F.col("_at") == F.col("n_dumps"), F.col(c)).otherwise(0).cast("long").alias(c)
+    every = every.select("msp_type_flg", F.col("_at").alias("n_dumps"), found("n"), found("ended"))
+    upwards = Window.partitionBy("msp_type_flg").orderBy("n_dumps")
+    every = every.withColumn("at_risk", F.sum("n").over(Window.partitionBy("msp_type_flg").orderBy(F.desc("n_dumps"))))
+    staying = F.product(1 - F.col("ended") / F.col("at_risk")).over(upwards)
+    return every.select("msp_type_flg", "n_dumps", "at_risk", "ended", staying.alias("share_staying"))
+
+
 def neighbouring_rows(snapshots: DataFrame, key: str = KEY) -> DataFrame:
     """For every key in a typed dump and the one before: its rows in both.
 

@@ -176,3 +176,19 @@ def null_key_records(flat: DataFrame) -> DataFrame:
 def union_files(records: DataFrame) -> DataFrame:
     """The records of all files of a dump, duplicates and file copies kept."""
     return records.select("file_nm", "doc_id")
+
+
+def latest_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current, replaced): each dump put together from all its deliveries.
+
+    A document delivered again in another file of the same report date
+    replaces its earlier version; the file received last counts and, of
+    several, the one with the greatest name.  ``current`` has every different
+    text row of the documents once, ``replaced`` all rows of earlier versions.
+    """
+    document = ["report_dt", "doc_id"]
+    arrived = records.groupBy(*document, "file_nm").agg(F.max("received_ts").alias("at"))
+    last = arrived.groupBy(document).agg(F.max(F.struct("at", "file_nm"))["file_nm"].alias("_last"))
+    rows = flatten_records(records, keep=[*document, "file_nm"]).join(last, document)
+    used = F.col("file_nm") == F.col("_last")
+    return rows.where(used).drop("_last").distinct(), rows.where(~used).drop("_last")

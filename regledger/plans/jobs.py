@@ -179,6 +179,28 @@ def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
     return membership.membership_spells(_listed_rows(spark, folder))
 
 
+def category_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How members entered, left, returned, stayed or changed category from dump to dump."""
+    return membership.category_flows(_listed_rows(spark, folder))
+
+
+def membership_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long new members stay in the register, by kind of subject."""
+    return membership.membership_survival(_listed_rows(spark, folder))
+
+
+def corrected_dumps(spark: SparkSession, folder: str, replaced: str | None = None) -> DataFrame:
+    """Every dump with the latest version of each document.
+
+    Rows of earlier versions are written to ``replaced``, a new folder, by
+    default one in the work folder.
+    """
+    (recs,) = _tables(spark, folder, "register_records")
+    current, earlier = records.latest_deliveries(recs)
+    earlier.write.parquet(replaced or work_dir(spark, "replaced-rows"))
+    return current
+
+
 def field_change_log(spark: SparkSession, folder: str, unclear: str | None = None) -> DataFrame:
     """What changed for each entity from dump to dump, column by column.
 

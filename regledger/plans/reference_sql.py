@@ -371,6 +371,37 @@ SELECT s.ogrn_num, s.report_dt AS first_dt, min(e.report_dt) AS last_dt, min(e.n
 FROM starts s JOIN ends e ON s.ogrn_num = e.ogrn_num AND e.n >= s.n
 GROUP BY s.ogrn_num, s.report_dt, s.n, s.n_all"""
 
+_CODES = f"""codes AS (SELECT ogrn_num, report_dt, n, n_all, count(*) AS rows_of, {{0}}
+  FROM (SELECT report_dt, ogrn_num, {TYPED_VALUES["msp_type_flg"]} AS kind, {TYPED_VALUES["msp_category_flg"]} AS category FROM listed WHERE ogrn_num <> '')
+  JOIN dates USING (report_dt) GROUP BY ALL)"""
+
+CATEGORY_FLOWS_SQL = f"""WITH {LISTED}, {_CODES.format("""CASE WHEN count(DISTINCT category) = 1 AND count(category) = count(*)
+    THEN CAST(min(category) AS VARCHAR) ELSE 'unclear' END AS state""")},
+known AS (SELECT ogrn_num, min(n) AS since FROM codes GROUP BY ogrn_num),
+steps AS (SELECT d.report_dt,
+    coalesce(o.state, CASE WHEN k.since < d.n THEN 'left' ELSE 'new' END) AS from_state, coalesce(c.state, 'left') AS to_state
+  FROM known k CROSS JOIN dates d LEFT JOIN codes o ON o.ogrn_num = k.ogrn_num AND o.n = d.n - 1
+  LEFT JOIN codes c ON c.ogrn_num = k.ogrn_num AND c.n = d.n WHERE o.n IS NOT NULL OR c.n IS NOT NULL)
+SELECT report_dt, from_state, to_state, count(*) AS n_keys FROM steps GROUP BY ALL"""
+
+MEMBERSHIP_SURVIVAL_SQL = f"""WITH {LISTED}, {_CODES.format("""CASE WHEN count(DISTINCT kind) = 1 AND count(kind) = count(*)
+    THEN min(kind) END AS kind""")},
+firsts AS (SELECT ogrn_num, min(n) AS since FROM codes GROUP BY ogrn_num HAVING min(n) > 1),
+ends AS (SELECT c.kind, c.n, c.n_all, (SELECT coalesce(min(d.n), c.n_all + 1) FROM dates d WHERE d.n > c.n
+      AND NOT EXISTS (SELECT 1 FROM codes x WHERE x.ogrn_num = c.ogrn_num AND x.n = d.n)) AS missing
+  FROM firsts f JOIN codes c ON c.ogrn_num = f.ogrn_num AND c.n = f.since),
+stays AS (SELECT kind, missing - n AS len, missing > n_all AS is_open FROM ends),
+lengths AS (SELECT kind, unnest(range(1, max(len) + 1)) AS n_dumps FROM stays GROUP BY kind),
+risk AS (SELECT l.kind, l.n_dumps, count(*) AS at_risk, count(*) FILTER (s.len = l.n_dumps AND NOT s.is_open) AS ended
+  FROM lengths l JOIN stays s ON s.kind IS NOT DISTINCT FROM l.kind AND s.len >= l.n_dumps GROUP BY ALL)
+SELECT kind AS msp_type_flg, n_dumps, at_risk, ended,
+  product(1 - ended / at_risk) OVER (PARTITION BY kind ORDER BY n_dumps) AS share_staying FROM risk"""
+
+CORRECTED_DUMPS_SQL = f"""WITH {FLAT},
+arrived AS (SELECT report_dt, doc_id, file_nm, max(received_ts) AS arrival FROM register_records GROUP BY ALL),
+last AS (SELECT report_dt, doc_id, file_nm FROM arrived QUALIFY row_number() OVER (PARTITION BY report_dt, doc_id ORDER BY arrival DESC, file_nm DESC) = 1)
+SELECT DISTINCT report_dt, doc_id, file_nm, {NINE} FROM flat JOIN last USING (report_dt, doc_id, file_nm)"""
+
 _CHANGES = "\nUNION ALL ".join(
     f"SELECT n.report_dt, n.ogrn_num, '{c}' AS column_nm, CAST(o.{c} AS VARCHAR) AS old_txt, CAST(n.{c} AS VARCHAR) AS new_txt "
     f"FROM single o JOIN single n ON o.ogrn_num = n.ogrn_num AND n.no = o.no + 1 WHERE o.{c} IS DISTINCT FROM n.{c}"
@@ -431,6 +462,9 @@ BY_JOB = {
     "refused_deliveries": REFUSED_DELIVERIES_SQL,
     "membership_spells": MEMBERSHIP_SPELLS_SQL,
     "field_change_log": FIELD_CHANGE_LOG_SQL,
+    "category_flows": CATEGORY_FLOWS_SQL,
+    "membership_survival": MEMBERSHIP_SURVIVAL_SQL,
+    "corrected_dumps": CORRECTED_DUMPS_SQL,
     "record_attributes": RECORD_ATTRIBUTES_SQL,
     "required_attributes": REQUIRED_ATTRIBUTES_SQL,
     "company_fields": COMPANY_FIELDS_SQL,

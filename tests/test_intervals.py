@@ -83,6 +83,41 @@ def test_spells_with_returns(spark):
     assert [tuple(r) for r in gone.where("ogrn_num = '1'").orderBy("first_dt").collect()] == [("1", day(1), day(1), 1, False, False), ("1", day(6), day(6), 1, True, True)]
 
 
+def text_rows(spark, rows):
+    """Text rows of dumps from (month, key, kind, category)."""
+    values = [(D(2024, m, 10), *[{"ogrn_num": k, "msp_type_flg": t, "msp_category_flg": c}.get(x) for x in SNAPSHOT_COLUMNS]) for m, k, t, c in rows]
+    return spark.createDataFrame(values, f"report_dt date, {', '.join(f'{c} string' for c in SNAPSHOT_COLUMNS)}")
+
+
+def test_flows_between_categories(spark):
+    rows = [(1, "a", "1", "1"), (2, "a", "1", "2"), (4, "a", "1", "2"), (1, "b", "1", "1"), (4, "b", "1", "1"), (2, "c", "1", "x"), (2, "d", "1", "1"), (2, "d", "1", "3"), (4, "d", "1", "1"), (1, "", "1", "1"), (1, None, "1", "1")]
+    day = lambda m: D(2024, m, 10)
+    want = [(day(1), "new", "1", 2), (day(2), "1", "2", 1), (day(2), "1", "left", 1), (day(2), "new", "unclear", 2), (day(4), "2", "2", 1), (day(4), "left", "1", 1), (day(4), "unclear", "left", 1), (day(4), "unclear", "1", 1)]
+    assert rows_of(membership.category_flows(text_rows(spark, rows))) == sorted(want, key=repr)
+
+
+def test_survival_of_new_members(spark):
+    listed = {"old": (1, 2), "a": (2,), "b": (2, 3, 4), "c": (2, 3, 4, 5), "d": (5,), "e": (3, 5), "f": (3, 4, 5)}
+    rows = [(m, k, "2" if k == "f" else "1", "1") for k, months in listed.items() for m in months]
+    # Of kind 1: a and e ended after 1 dump, b after 3; c was seen for 4 and d for 1, and both are still listed.
+    want = [(1, 1, 5, 2, 0.6), (1, 2, 2, 0, 0.6), (1, 3, 2, 1, 0.3), (1, 4, 1, 0, 0.3), (2, 1, 1, 0, 1.0), (2, 2, 1, 0, 1.0), (2, 3, 1, 0, 1.0)]
+    got = rows_of(membership.membership_survival(text_rows(spark, rows)))
+    assert [r[:4] for r in got] == [r[:4] for r in want] and [r[4] for r in got] == pytest.approx([r[4] for r in want])
+
+
+def test_a_document_delivered_again_replaces_the_earlier_one(spark):
+    from regledger.operators.records import latest_deliveries
+    from regledger.schema import RECORD_FIELDS
+
+    at = lambda d: dt.datetime(2024, 2, d)
+    record = lambda file, day, doc, name: (file, D(2024, 1, 10), at(day), doc, None, *["1"] * 6, [("7", "1", name)], None)
+    rows = [record("a", 1, "x", "old"), record("b", 2, "x", "new"), record("b", 2, "x", "new"), record("b", 2, "x", "newer"), record("a", 1, "y", "only"), record("c", 2, "z", "c"), record("d", 2, "z", "d")]
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_FIELDS)
+    current, replaced = latest_deliveries(spark.createDataFrame(rows, f"file_nm string, report_dt date, received_ts timestamp, {kinds}"))
+    assert rows_of(current.select("doc_id", "file_nm", "client_nm")) == [("x", "b", "new"), ("x", "b", "newer"), ("y", "a", "only"), ("z", "d", "d")]
+    assert rows_of(replaced.select("doc_id", "file_nm", "client_nm")) == [("x", "a", "old"), ("z", "c", "c")]
+
+
 def test_field_changes_between_neighbours(spark):
     rows = [(1, "1", "a"), (2, "1", "A"), (3, "1", "A"), (3, "2", "x"), (1, "2", "y"), (1, "3", None), (2, "3", ""), (3, "3", "b"), (3, "3", "c"), (2, None, "q"), (1, None, "r"), (1, "1", "a")]
     pairs = membership.neighbouring_rows(dumps(spark, rows))
