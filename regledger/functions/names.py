@@ -22,3 +22,8 @@ def full_name(surname: Column | str, given: Column | str, patronymic: Column | s
     """
     parts = [F.col(p) if isinstance(p, str) else p for p in (surname, given, patronymic)]
     return F.concat_ws("", *[F.concat(F.lit(" "), p) for p in parts])
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name as it is compared: its letters and digits alone, in lower case."""
+    return F.lower(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^\p{L}\p{Nd}]", ""))

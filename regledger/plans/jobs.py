@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regledger.functions import dates
-from regledger.operators import checks, diff, history, intervals, membership, records, snapshot
+from regledger.operators import checks, diff, history, intervals, known, membership, name_lookup, records, snapshot
 from regledger.plans import build
 from regledger.schema import HISTORY_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from regledger.session import work_dir
@@ -132,6 +132,29 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff.snapshot_diff(staged.select("report_dt", *SNAPSHOT_COLUMNS)).withColumnRenamed(KEY, "ogrn_num")
 
 
+def history_as_known(spark: SparkSession, folder: str, refused: str | None = None) -> DataFrame:
+    """The days each row of the XML dumps applied, and the time during which the dumps said so.
+
+    Dumps with a value that cannot be typed don't count.  They are named in
+    ``refused``, a new folder, by default one in the work folder, with the
+    number of their bad rows.
+    """
+    (recs,) = _tables(spark, folder, "register_records")
+    staged = build.stage_snapshots(spark, work_dir(spark, "known-dumps"), records=recs)
+    dumps = staged.groupBy("report_dt").agg(F.count_if("bad").alias("n_bad"))
+    bad = refused or work_dir(spark, "refused-dumps")
+    dumps.where("n_bad > 0").write.parquet(bad)
+    arrivals = recs.groupBy("report_dt").agg(F.max("received_ts").alias("arrived_ts"))
+    named = F.broadcast(spark.read.parquet(bad))  # at most a row for each report date
+    return known.history_as_known(*[d.join(named, "report_dt", "left_anti") for d in (staged, arrivals)])
+
+
+def client_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration numbers of the XML dumps for the clients named in the CSV deliveries."""
+    csv, recs = _tables(spark, folder, "snapshot_csv", "register_records")
+    return name_lookup.find_by_name(csv, records.flatten_records(recs, keep=[]))
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted dump, the rows of keys a duplicate-collapsing build holds out.
 
