@@ -87,6 +87,24 @@ def test_stream_waits_for_whole_files(spark, workdir):
     assert load.store.read().select("ogrn_num").distinct().count() == 5
 
 
+def test_stream_goes_on_without_missing_records(spark, workdir):
+    t = [dt.datetime(2023, 4, 11, h) for h in range(5)]
+    april = dt.date(2023, 4, 10)
+    listed = [("none", april, t[0], 4), ("f1", MAY, t[1], 1), ("empty", MAY, t[2], 2), ("bad", JUNE, t[3], 1), ("f2", JULY, t[4], 1)]
+    files = spark.createDataFrame(listed, "file_nm string, report_dt date, received_ts timestamp, declared_docs int")
+    load = RegisterStreamLoad(spark, workdir, files)
+    load.merge_ready()  # nothing has landed yet
+    untyped = record("bad", JUNE, t[3], "b") | {"headcount": "many"}
+    load.process_batch(spark.createDataFrame([record("f1", MAY, t[1], "a"), untyped, record("f2", JULY, t[4], "c")], LANDED_RECORD_SCHEMA), 0)
+    assert load.store.latest() is None
+    load.merge_ready(drained=True)
+    load.merge_ready(drained=True)
+    assert sorted(r.ogrn_num for r in load.store.read().collect()) == ["a", "c"]
+    assert [tuple(r) for r in load.files_without_records().collect()] == [("empty", MAY)]
+    refused = {r.report_dt: r.reason for r in build.refused_loads(load.store).collect()}
+    assert refused == {april: "no records", JUNE: "1 rows hold values that cannot be typed"}
+
+
 def test_failed_conversion_leaves_the_delivery(spark, workdir):
     good = spark.createDataFrame([("1.2.2020", "1", "1", "2", "2", "5", "77", "a", ' Name, "x"')], RAW_SNAPSHOT_SCHEMA)
     snapshot_csv_write(good, f"{workdir}/out")
