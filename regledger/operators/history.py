@@ -62,7 +62,9 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: DataFrame | None = None) -> DataFrame:
+def key_stats(
+    history: DataFrame, snapshot: DataFrame, key: str = KEY, held: DataFrame | None = None, gone: DataFrame | None = None
+) -> DataFrame:
     """Per non-NULL key of the snapshot or an open row: ns (snapshot rows), no
     (open history rows), known (whether it has any history row), differs
     (whether the snapshot and open rows do), and whether the key is held back
@@ -71,7 +73,9 @@ def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: Dat
     Only keys present in the snapshot can differ; a key missing from it is
     removed, whatever its open rows hold, unless it is held.  Closed versions
     give their distinct keys alone, which a hash aggregate finds before
-    anything is shuffled; rows are compared among the others.
+    anything is shuffled; rows are compared among the others.  ``gone`` names
+    the closed versions to look keys up in, where it is known that all other
+    closed keys have an open version too.
     """
     s = snapshot.where(F.col(key).isNotNull()).select(
         key, F.lit(1).alias("s"), F.lit(0).alias("o"), F.lit(0).alias("k"), row_struct().alias("r")
@@ -98,7 +102,8 @@ def key_stats(history: DataFrame, snapshot: DataFrame, key: str = KEY, held: Dat
         F.min("r").alias("mn"),
         F.max("r").alias("mx"),
     )
-    closed = keyed.where(is_closed()).select(key).distinct().withColumn("closed", F.lit(True))
+    ended = keyed.where(is_closed()) if gone is None else gone.where(F.col(key).isNotNull())
+    closed = ended.select(key).distinct().withColumn("closed", F.lit(True))
     differs = (F.col("ns") > 0) & ~F.col("mn").eqNullSafe(F.col("mx"))
     known = (F.col("no") > 0) | F.col("closed").isNotNull()
     return agg.join(closed, key, "left").select(
@@ -128,6 +133,7 @@ def merge_tagged(
     reopen_returning: bool = False,
     held: DataFrame | None = None,
     include_closed: bool = True,
+    gone: DataFrame | None = None,
 ) -> DataFrame:
     """The merged history with a ``_tag`` column saying what the load did to
     each row (see the tag constants).  Added rows have a NULL ``id``.
@@ -137,13 +143,14 @@ def merge_tagged(
     ``RETURNED``) instead of being dropped.  Keys listed in ``held`` (taken
     out of the snapshot, for example as conflicting) keep their open rows.
     With ``include_closed=False`` versions that were closed before the load
-    are left out (they never change); only their keys are read.
+    are left out (they never change); only their keys are read, or those of
+    ``gone``, if given: closed versions that include all keys without an open one.
     """
     d = _date(report_dt)
     end = previous_day(d)
     history = history.select(*HISTORY_COLUMNS)
     snapshot = snapshot.select(*SNAPSHOT_COLUMNS)
-    stats = key_stats(history, snapshot, key, held)
+    stats = key_stats(history, snapshot, key, held, None if gone is None else gone.select(*HISTORY_COLUMNS))
 
     # closed versions never change, and open ones without a key count as
     # removed but stay as they are: both skip the join

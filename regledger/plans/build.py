@@ -321,7 +321,14 @@ def build_history(
             held = quarantined.select(key).distinct()
         history = store.read(prev)
         tagged = merge_tagged(
-            history, snapshot, ld.report_dt, key, reopen_returning=reopen_returning, held=held, include_closed=False
+            history,
+            snapshot,
+            ld.report_dt,
+            key,
+            reopen_returning=reopen_returning,
+            held=held,
+            include_closed=False,
+            gone=store.gone(prev),
         )
         tagged = assign_ids(tagged, (prev or {}).get("max_id") or 0)
         number = line[-1]["version_no"] + applied + 1 if replaying else None

@@ -98,6 +98,26 @@ class HistoryStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(*entry["segments"])
 
+    def gone(self, entry: dict | None) -> DataFrame:
+        """Closed versions of a published history, among them one for every key without an open version.
+
+        A load replaces a version that it marks as superseded (flag 0) at
+        once, so only the versions of removed entities (flag 1) can be a
+        key's last.  An imported history keeps no such promise: all its
+        closed versions are taken.
+        """
+        closed = [p for p in (entry["segments"] if entry else []) if p.endswith("/part=closed")]
+        imported = [p for p in closed if "/versions/v00001-" in p]
+        loaded = [p for p in closed if p not in imported]
+        rows = self.spark.createDataFrame([], HISTORY_SCHEMA)
+        read = self.spark.read.schema(HISTORY_SCHEMA)
+        if imported:
+            rows = read.parquet(*imported)
+        if loaded:
+            removed = read.parquet(*loaded).where("is_active_flg = 1")
+            rows = rows.unionByName(removed) if imported else removed
+        return rows
+
     def _load_entries(self) -> list:
         """Manifest rows of the loads (not the import), oldest first, with the previous max id."""
         rows = [Row(**r) for r in self.line()]
@@ -236,5 +256,7 @@ class HistoryStore:
 
 
 def publish_plain(store: HistoryStore, history: DataFrame, report_dt, source: str, previous: dict | None) -> dict:
-    """Publish a history that carries no load tags (for example an import)."""
+    """Publish a history that carries no load tags, an import, as the first version."""
+    if previous is not None:
+        raise ValueError("a history is imported before the first load")
     return store.publish(history.withColumn(TAG, F.lit(-1)), report_dt, source, previous)

@@ -121,7 +121,8 @@ class RegisterStreamLoad:
             if n_bad:
                 self._refuse(day, f"{n_bad} rows hold values that cannot be typed")
                 continue
-            tagged = merge_tagged(self.store.read(prev), typed.select(*SNAPSHOT_COLUMNS), day, include_closed=False)
+            snapshot, gone = typed.select(*SNAPSHOT_COLUMNS), self.store.gone(prev)
+            tagged = merge_tagged(self.store.read(prev), snapshot, day, include_closed=False, gone=gone)
             tagged = assign_ids(tagged, (prev or {}).get("max_id") or 0)
             prev = self.store.publish(tagged, day, "xml", prev)
 

@@ -118,6 +118,17 @@ def test_restart_resumes_after_last_published_load(spark, odd, workdir):
     assert build.load_reports(second.store).count() == len(reports)
 
 
+def test_keys_without_an_open_version_are_among_those_looked_up(spark, odd, workdir):
+    tables = [spark.read.parquet(f"{odd}/{t}.parquet") for t in ("history_import", "snapshot_csv", "register_records")]
+    res = build.build_history(spark, workdir, tables[0], csv_rows=tables[1], records=tables[2], max_loads=6)
+    history, gone = res.history(), res.store.gone(res.published[-1])
+    is_open = F.col("effective_to_dt") == F.lit("5999-12-31").cast("date")
+    closed = history.where(~is_open & F.col("ogrn_num").isNotNull())
+    last = closed.join(history.where(is_open), "ogrn_num", "left_anti")
+    assert last.count() and not last.join(gone, "ogrn_num", "left_anti").count()
+    assert gone.count() < closed.count() and not gone.where(is_open).count()
+
+
 def test_versions_are_listed_in_load_order(spark, odd, workdir):
     res = build.build_history(spark, workdir, records=spark.read.parquet(f"{odd}/register_records.parquet"))
     v = build.versions(res.store).orderBy("version_no").collect()
