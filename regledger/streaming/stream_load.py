@@ -116,7 +116,10 @@ class RegisterStreamLoad:
                 self._refuse(day, "no records")
                 continue
             recs = self._held().where(F.col("report_dt") == F.lit(day))
-            typed = typed_snapshot(flatten_records(recs, keep=[]), keep=[])
+            # Typed once: the merge reads its snapshot several times.
+            path = f"{self.base}/typed/{uuid.uuid4().hex[:12]}"
+            typed_snapshot(flatten_records(recs, keep=[]), keep=[]).write.parquet(path)
+            typed = self.spark.read.parquet(path)
             n_bad = typed.where("bad").count()
             if n_bad:
                 self._refuse(day, f"{n_bad} rows hold values that cannot be typed")

@@ -10,6 +10,7 @@ from regledger.plans import build
 from regledger.schema import HISTORY_COLUMNS, RAW_SNAPSHOT_SCHEMA, SNAPSHOT_COLUMNS
 from regledger.sources.csv import snapshot_csv_read, snapshot_csv_write
 from regledger.sources.xml import unfinished_files
+from regledger.streaming import stream_load
 from regledger.streaming.stream_load import LANDED_RECORD_SCHEMA, RegisterStreamLoad
 
 MAY, JUNE, JULY = (dt.date(2023, m, 10) for m in (5, 6, 7))
@@ -105,6 +106,17 @@ def test_stream_goes_on_without_missing_records(spark, workdir):
     assert refused == {april: "no records", JUNE: "1 rows hold values that cannot be typed"}
 
 
+def test_stream_merges_a_stored_typed_dump(spark, workdir, monkeypatch):
+    merge, read = stream_load.merge_tagged, []
+    monkeypatch.setattr(stream_load, "merge_tagged", lambda history, snapshot, *a, **k: read.extend(snapshot.inputFiles()) or merge(history, snapshot, *a, **k))
+    at = dt.datetime(2023, 5, 11)
+    files = spark.createDataFrame([("f1", MAY, at, 1)], "file_nm string, report_dt date, received_ts timestamp, declared_docs int")
+    load = RegisterStreamLoad(spark, workdir, files)
+    load.process_batch(spark.createDataFrame([record("f1", MAY, at, "a")], LANDED_RECORD_SCHEMA), 0)
+    assert read and not [p for p in read if "/held/" in p]
+    assert [r.ogrn_num for r in load.store.read().collect()] == ["a"]
+
+
 def test_failed_conversion_leaves_the_delivery(spark, workdir):
     good = spark.createDataFrame([("1.2.2020", "1", "1", "2", "2", "5", "77", "a", ' Name, "x"')], RAW_SNAPSHOT_SCHEMA)
     snapshot_csv_write(good, f"{workdir}/out")
@@ -118,7 +130,7 @@ def test_failed_conversion_leaves_the_delivery(spark, workdir):
 
 def test_only_files_without_a_closing_root_are_unfinished(spark, tmp_path):
     whole = "<Файл><Документ a='1'/></Файл>"
-    texts = {"plain": whole, "comment": whole + "\n<!-- sent > twice -->\n", "tab": whole + "\t", "spaced": whole[:-1] + " >", "cut": whole[:-9], "half": whole[:-1]}
+    texts = {"plain": whole, "comment": whole + "\n<!-- sent > twice -->\n", "tab": whole + "\t", "spaced": whole[:-1] + " >", "broken": whole[:-1] + "\n>", "cut": whole[:-9], "half": whole[:-1]}
     for name, text in texts.items():
         for encoding in ("utf-8", "windows-1251"):
             folder = tmp_path / encoding
