@@ -128,13 +128,15 @@ def reconcile(history: DataFrame, snapshots: DataFrame, key: str = KEY) -> DataF
     equals NULL.  Returns report_dt, the key, kind ('missing' from the
     history, 'extra' in it, or 'differs'), n_loaded and n_history.
 
-    All dates are compared in one pass: versions are laid out on the dates
-    they cover, as many rows as the dumps have themselves.
+    All dates are compared in one pass.  Versions are shuffled as they are
+    and laid out on the dates they cover only then, so that a task holds the
+    dates of one small partition, not of a whole file of versions.
     """
     dates = snapshots.agg(F.sort_array(F.collect_set("report_dt"))).scalar()
     valid = F.filter("_dates", lambda d: (d >= F.col("effective_from_dt")) & (d <= F.col("effective_to_dt")))
-    kept = history.withColumn("_dates", dates).select(F.explode(valid).alias("report_dt"), *SNAPSHOT_COLUMNS, F.lit(False).alias("loaded"))
-    both = snapshots.select("report_dt", *SNAPSHOT_COLUMNS, F.lit(True).alias("loaded")).unionByName(kept).where(F.col(key).isNotNull())
+    kept = history.withColumn("_dates", dates).select(valid.alias("_on"), *SNAPSHOT_COLUMNS, F.lit(False).alias("loaded"))
+    both = snapshots.select(F.array("report_dt").alias("_on"), *SNAPSHOT_COLUMNS, F.lit(True).alias("loaded")).unionByName(kept).where(F.col(key).isNotNull())
+    both = both.repartition(*SNAPSHOT_COLUMNS).select(F.explode("_on").alias("report_dt"), *SNAPSHOT_COLUMNS, "loaded")
     rows = both.groupBy("report_dt", *SNAPSHOT_COLUMNS).agg(F.bool_or("loaded").alias("in_dump"), F.bool_or(~F.col("loaded")).alias("in_history"))
     keys = rows.groupBy("report_dt", key).agg(
         F.count_if("in_dump").alias("n_loaded"), F.count_if("in_history").alias("n_history"), F.bool_and(F.expr("in_dump AND in_history")).alias("same")

@@ -131,6 +131,9 @@ def test_reconciliation_names_what_differs(spark):
     h = history(spark, ("1", "a", D(2024, 1, 10), OPEN_DATE, like), ("2", "b", None, OPEN_DATE, like), ("3", "c", D(2024, 1, 10), OPEN_DATE, like))
     day = lambda m: D(2024, m, 10)
     assert rows_of(membership.reconcile(h, loaded)) == sorted([(day(2), "2", "missing", 1, 0), (day(1), "3", "extra", 0, 1), (day(2), "3", "differs", 2, 1)], key=repr)
+    # Versions are shuffled before they are laid out on dates.
+    plan = membership.reconcile(h, loaded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(msp_adding_dt")
 
 
 @pytest.fixture(scope="module")
