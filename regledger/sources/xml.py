@@ -42,15 +42,15 @@ def unfinished_files(spark: SparkSession, path: str | list[str], encoding: str =
 
     The XML reader silently drops a record cut off at the end of a file, so
     completeness is checked separately.  The files are read as pieces that
-    end with ``>``, split and read in parallel like any text, so a file
+    begin after ``</``, split and read in parallel like any text, so a file
     without line breaks is never one value.  The bytes of each piece are
-    compared with the closing tag in the declared encoding; comments or
-    blanks may follow it.
+    compared with the root's name in the declared encoding; white space may
+    follow the name, and comments or blanks the tag.
     """
-    closing = F.lit(bytearray(f"</{root_tag}".encode(encoding)))
-    piece = F.rtrim("value").cast("binary")
-    tail = F.substring(piece, -F.length(closing), F.length(closing))
-    pieces = spark.read.option("lineSep", ">").text(path).select(F.col("_metadata.file_path").alias("file_path"), (tail == closing).alias("closes"))
+    name, piece = F.lit(bytearray(root_tag.encode(encoding))), F.col("value").cast("binary")
+    after = F.hex(F.substring(piece, F.length(name) + 1, F.lit(1)))
+    closes = (F.substring(piece, F.lit(1), F.length(name)) == name) & after.isin("", "3E", "20", "09", "0A", "0D")
+    pieces = spark.read.option("lineSep", "</").text(path).select(F.col("_metadata.file_path").alias("file_path"), closes.alias("closes"))
     return pieces.groupBy("file_path").agg(F.max("closes").alias("closed")).where("NOT closed").select("file_path")
 
 
