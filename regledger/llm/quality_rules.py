@@ -145,7 +145,10 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Of rows that share a doc_id, all go if one is rejected; a row without a
     doc_id can't be told from others, so it stays.
     """
-    rejected = judge(docs, labels).where("NOT kept").select("doc_id").distinct()
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "rejected")
+    judge(docs, labels).where("NOT kept").select("doc_id").distinct().write.parquet(folder)
+    # Read back, the list's size is known: while it is small, Spark sends it to the texts instead of sorting them.
+    rejected = spark.read.parquet(folder)
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

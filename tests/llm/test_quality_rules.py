@@ -70,3 +70,11 @@ def test_filter_keeps_columns_and_empty_tables(spark, sf001):
     kept = quality_rules.keep_good(docs, labels)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     assert quality_rules.keep_good(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled_for_a_short_list_of_rejected_ones(spark, odd):
+    docs, labels = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("documents", "labels"))
+    kept = quality_rules.keep_good(docs, labels)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    bad = {r.doc_id for r in quality_rules.judge(docs, labels).where("NOT kept").collect()}
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id is None or r.doc_id not in bad)
