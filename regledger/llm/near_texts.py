@@ -224,7 +224,8 @@ def _link_frequent(sets: DataFrame, folder: str, block: int) -> DataFrame:
     for n in range(3):
         # Sets that share a combination, directly or through others, are a family.
         first = groups.groupBy("combination").agg(F.min("set").alias("first"), F.count("*").alias("m")).where("m > 1").drop("m")
-        members = groups.join(first, "combination").where("set <> first")
+        groups.join(first, "combination").where("set <> first").write.parquet(f"{folder}/members-{n}")
+        members = spark.read.parquet(f"{folder}/members-{n}")
         family = components(members.select(F.col("first").alias("a"), F.col("set").alias("b"))).select(F.col("id").alias("set"), F.col("component").alias("family"))
         family = family.join(sets.select("set", "n"), "set")
         size = family.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("n") / (500 * block))).cast("int").alias("blocks"))

@@ -61,3 +61,13 @@ def test_no_documents_and_no_id(spark):
     assert near_texts.link_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     got = near_texts.link_texts(spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b")], "doc_id long, text string")).collect()
     assert sorted(map(tuple, got), key=str) == [(3, 1, 3), (3, 1, 3), (None, 1, None)]
+
+
+def test_sets_are_joined_with_their_groups_once(spark, workdir, monkeypatch):
+    monkeypatch.setattr(near_texts, "work_dir", lambda *_: workdir)
+    # Made up for the test: variants of one text, too many for one block.
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(["x" if j in (i % 60, i * 7 % 60, i * 11 % 60) else w for j, w in enumerate(base)])) for i in range(90)]
+    check(near_texts.link_texts(spark.createDataFrame(rows, "doc_id long, text string"), rare=1, block=7).collect(), rows)
+    members = spark.read.parquet(f"{workdir}/members-0")
+    assert members.count() == members.select("combination", "set").distinct().count() > 0
