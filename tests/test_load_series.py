@@ -34,16 +34,24 @@ def test_equals_one_merge_after_another(spark, workdir, reopen):
         together = together.unionByName(s)
     different_rows(history, together, DAYS).write.parquet(f"{workdir}/rows")
     gone = history.where(F.col("effective_to_dt") != F.lit(OPEN_DATE))
-    lives = version_lives(history, spark.read.parquet(f"{workdir}/rows"), gone, DAYS, 100, reopen_returning=reopen)
+    lives = version_lives(history, spark.read.parquet(f"{workdir}/rows"), gone, DAYS, reopen_returning=reopen)
     lives.write.parquet(f"{workdir}/lives")
     lives = spark.read.parquet(f"{workdir}/lives")
     bag = lambda df: sorted(str(r) for r in df.drop("id").collect())
-    seen = set()
+    seen, max_ids, ids = set(), [], {}
     for i, day in enumerate(DAYS):
         expected = hist.merge_tagged(history, snapshots[i], day, reopen_returning=reopen).localCheckpoint()
-        got = merged_load(lives, i, day)
+        max_ids.append(max([100, *ids]))
+        got = merged_load(lives, i, day, max_ids)
         assert bag(got) == bag(expected.where(F.col(hist.TAG) != hist.KEPT))
-        seen |= {r[hist.TAG] for r in got.collect()}
+        rows = got.collect()
+        seen |= {r[hist.TAG] for r in rows}
+        new = {r.id: (r.ogrn_num, r.employees_cnt, r.effective_from_dt) for r in rows if r.id > 100}
+        assert len({r.id for r in rows}) == len(rows)
+        assert all(ids.get(n, v) == v for n, v in new.items())  # a version keeps its id
+        assert {n for n in new if n not in ids} == {r.id for r in rows if r[hist.TAG] >= hist.CHANGED}
+        assert all(n > max_ids[-1] for n in new if n not in ids)
+        ids |= new
         history = hist.assign_ids(expected, hist.max_id(history)).drop(hist.TAG).localCheckpoint()
     assert seen >= {hist.OPEN_KEPT, hist.REMOVED, hist.SUPERSEDED, hist.CHANGED, hist.ADDED}
 
